@@ -85,7 +85,7 @@ def chained_pairs(
     block_span: int = DEFAULT_BLOCK_SPAN,
     carry_in: DataFrame | None = None,
 ) -> DataFrame:
-    """``(left, right)``: each element of a document's sequence with the one before it.
+    """``(doc, left, right)``: each element of a document's sequence with the one before it.
 
     ``seq`` is the per-line array that takes part in the chain (all tokens, or
     only the kept ones).  A document is all lines with the same ``doc``,
@@ -107,7 +107,7 @@ def chained_pairs(
     """
     base = lines.select(F.col(doc).alias("_doc"), F.col(order).alias("_ord"), seq.alias("_s"))
 
-    inner = base.select(F.inline_outer(_zip_next(F.col("_s")))).where(F.col("left").isNotNull())
+    inner = base.select("_doc", F.inline_outer(_zip_next(F.col("_s")))).where(F.col("left").isNotNull())
 
     ends = _line_ends(base).withColumn("_blk", F.floor(F.col("_ord") / F.lit(block_span)))
     in_block = Window.partitionBy("_doc", "_blk").orderBy("_ord")
@@ -125,14 +125,14 @@ def chained_pairs(
         fallbacks.append(F.col("_state"))
     if first_partner is not None:
         fallbacks.append(F.lit(first_partner))
-    cross = joined.select(F.coalesce(*fallbacks).alias("left"), F.col("_first").alias("right")).where(
+    cross = joined.select("_doc", F.coalesce(*fallbacks).alias("left"), F.col("_first").alias("right")).where(
         F.col("left").isNotNull()
     )
 
     pairs = inner.unionByName(cross)
     if drop_empty_left:
         pairs = pairs.where(F.col("left") != "")
-    return pairs
+    return pairs.withColumnRenamed("_doc", doc)
 
 
 def last_elements(lines: DataFrame, seq: Column, doc: str = "path", order: str = "line_id") -> DataFrame:
@@ -143,8 +143,8 @@ def last_elements(lines: DataFrame, seq: Column, doc: str = "path", order: str =
     return ends.groupBy("_doc").agg(F.max_by("_last", "_ord").alias("last")).withColumnRenamed("_doc", doc)
 
 
-def number_context_pairs(lines: DataFrame, number: str = "[0-9]+", word: str = "[a-z]+") -> DataFrame:
-    """``(number, word)``: every word of a line with the latest number before it.
+def number_context_pairs(lines: DataFrame, number: str = "[0-9]+", word: str = "[a-z]+", keep=()) -> DataFrame:
+    """``(*keep, number, word)``: every word of a line with the latest number before it.
 
     Tokens are the lower-cased line split on runs of non-word characters.  The
     line is rewritten as its tokens joined by single spaces and cut in front of
@@ -153,9 +153,9 @@ def number_context_pairs(lines: DataFrame, number: str = "[0-9]+", word: str = "
     none.  Two generators and built-in string functions, no window.
     """
     joined = F.regexp_replace(F.lower(F.col("line")), r"\W+", " ")
-    segments = lines.select(F.explode(F.split(joined, r" (?=(?:" + number + r")(?: |\z))", -1)).alias("_seg"))
+    segments = lines.select(*keep, F.explode(F.split(joined, r" (?=(?:" + number + r")(?: |\z))", -1)).alias("_seg"))
     head = F.substring_index(F.col("_seg"), " ", 1)
     numbered = segments.where(full_match(head, number)).select(
-        head.alias("number"), F.explode(F.split(F.col("_seg"), " ", -1)).alias("word")
+        *keep, head.alias("number"), F.explode(F.split(F.col("_seg"), " ", -1)).alias("word")
     )
     return numbered.where(full_match(F.col("word"), word))

@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.functions.text import DEFAULT_FOLDERS
+from wordloom.plans import folder_queries as fqy
+from wordloom.plans import saved_counts as scq
+from wordloom.plans import table_queries as tbq
 from wordloom.plans import text_queries as tq
 from wordloom.sources.tables import load_table
 
@@ -133,3 +137,98 @@ def tokens_nonword(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokens_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tq.tokens_whitespace(corpus_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- folders
+
+
+def word_counts_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fqy.word_counts_by_folder(corpus_lines(spark, tables_dir))
+
+
+def top_words_per_folder(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    return fqy.top_words_per_folder(corpus_lines(spark, tables_dir), n)
+
+
+def vocabulary_by_folder_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fqy.vocabulary_by_folder_prefix(corpus_lines(spark, tables_dir))
+
+
+def top_words_by_folder_prefix(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    return fqy.top_words_by_folder_prefix(corpus_lines(spark, tables_dir), n)
+
+
+def top_number_word_bigrams_by_folder_prefix(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    return fqy.top_number_word_bigrams_by_folder_prefix(corpus_lines(spark, tables_dir), n)
+
+
+def selected_folders_top_words(spark: SparkSession, tables_dir: str, folders=None, n: int = 100) -> DataFrame:
+    return fqy.selected_folders_top_words(corpus_lines(spark, tables_dir), folders or DEFAULT_FOLDERS, n)
+
+
+def threshold_suite_by_folder_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fqy.threshold_suite_by_folder_prefix(corpus_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- passengers
+
+
+def passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passenger list."""
+    return load_table(spark, tables_dir, "passengers")
+
+
+def names_above_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tbq.names_above_mean(passengers(spark, tables_dir))
+
+
+def names_above_mean_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tbq.names_above_mean_sql(passengers(spark, tables_dir))
+
+
+def imputed_mean(spark: SparkSession, tables_dir: str, fill: float = 23) -> DataFrame:
+    return tbq.imputed_mean(passengers(spark, tables_dir), fill)
+
+
+def imputed_mean_fractional(spark: SparkSession, tables_dir: str, fill: float = 23) -> DataFrame:
+    return tbq.imputed_mean_fractional(passengers(spark, tables_dir), fill)
+
+
+def compare_cohort_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tbq.compare_cohort_means(passengers(spark, tables_dir))
+
+
+def compare_imputed_cohort_means(spark: SparkSession, tables_dir: str, fill: float = 23) -> DataFrame:
+    return tbq.compare_imputed_cohort_means(passengers(spark, tables_dir), fill)
+
+
+def rows_above_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tbq.rows_above_mean(passengers(spark, tables_dir))
+
+
+def with_mean_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tbq.with_mean_age(passengers(spark, tables_dir))
+
+
+def survival_age_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tbq.survival_age_model(passengers(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- saved counts
+
+
+def count_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of saved count files."""
+    return load_table(spark, tables_dir, "count_outputs")
+
+
+def rank_saved_counts(spark: SparkSession, tables_dir: str, run_id=None, n: int = 100) -> DataFrame:
+    return scq.rank_saved_counts(count_outputs(spark, tables_dir), run_id, n)
+
+
+def saved_count_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scq.saved_count_rejects(count_outputs(spark, tables_dir))
+
+
+def merged_counts(spark: SparkSession, tables_dir: str, job: str = "word-count", runs=None) -> DataFrame:
+    return scq.merged_counts(count_outputs(spark, tables_dir), job, runs)

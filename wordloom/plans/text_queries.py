@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import tokenize as tk
+from wordloom.functions.text import folder_of
 from wordloom.operators import frequency as fq
 from wordloom.operators import pairs as pr
 from wordloom.operators.tokens import class_tokens, token_table
@@ -87,9 +88,9 @@ def _class_count_sql(split: str, pattern: str) -> str:
 BOUNDED_TOKEN_COUNT_SQL = _class_count_sql(q.ALNUM, q.BOUNDED)
 
 
-def space_word_counts(lines: DataFrame) -> DataFrame:
+def space_word_counts(lines: DataFrame, by=()) -> DataFrame:
     """Letter-only words split at single spaces, with their full counts."""
-    return fq.count_by(class_tokens(lines, "space", tk.WORD), "token")
+    return fq.count_by(class_tokens(lines, "space", tk.WORD, keep=by), *by, "token")
 
 
 SPACE_WORD_COUNTS_SQL = _class_count_sql(q.SPACE, q.WORD)
@@ -247,10 +248,10 @@ NUMBER_WORD_BIGRAM_COUNTS_SQL = (
 TOP_NUMBER_WORD_BIGRAMS_SQL = f"SELECT * FROM ({NUMBER_WORD_BIGRAM_COUNTS_SQL}) ORDER BY cnt DESC, pair LIMIT 100"
 
 
-def number_context_pair_counts(lines: DataFrame) -> DataFrame:
+def number_context_pair_counts(lines: DataFrame, by=()) -> DataFrame:
     """Counts of ``number:word`` pairs: each word with the latest number before it on its line."""
-    pairs = pr.number_context_pairs(lines, number=tk.NUMBER, word=tk.WORD)
-    return fq.count_by(pairs.select(F.concat_ws(":", "number", "word").alias("pair")), "pair")
+    pairs = pr.number_context_pairs(lines, number=tk.NUMBER, word=tk.WORD, keep=by)
+    return fq.count_by(pairs.select(*by, F.concat_ws(":", "number", "word").alias("pair")), *by, "pair")
 
 
 def top_number_context_pairs(lines: DataFrame, n: int = 100) -> DataFrame:
@@ -327,11 +328,16 @@ def top_chained_pairs(lines: DataFrame, n: int = 100) -> DataFrame:
 TOP_CHAINED_PAIRS_SQL = f"SELECT * FROM ({BOUNDED_TOKEN_PAIRS_SQL}) ORDER BY cnt DESC, pair LIMIT 100"
 
 
-def chained_word_pair_counts(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """Counts of ``previous:word`` with non-word-run splitting, chained within a file."""
+def chained_word_pair_counts(lines: DataFrame, by_folder: bool = False, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Counts of ``previous:word`` with non-word-run splitting, chained within a file.
+
+    With ``by_folder`` the counts are per folder of the file (``folder`` column).
+    """
     kept = tk.kept_tokens(F.col("line"), "nonword", tk.WORD)
     pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span)
-    return fq.count_by(pairs.select(_pair_key(":").alias("pair")), "pair")
+    by = [folder_of(F.col("path")).alias("folder")] if by_folder else []
+    keys = ["folder"] if by_folder else []
+    return fq.count_by(pairs.select(*by, _pair_key(":").alias("pair")), *keys, "pair")
 
 
 def exact_count_chained_pairs(lines: DataFrame, count: int = 1000) -> DataFrame:
