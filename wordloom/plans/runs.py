@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.functions.text import DEFAULT_FOLDERS
 from wordloom.plans import folder_queries as fqy
+from wordloom.plans import jobs
 from wordloom.plans import saved_counts as scq
 from wordloom.plans import table_queries as tbq
 from wordloom.plans import text_queries as tq
-from wordloom.sources.tables import load_table
+from wordloom.sources import corpus as corpus_files
+from wordloom.sources.tables import fresh_dir, load_table
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,3 +234,39 @@ def saved_count_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merged_counts(spark: SparkSession, tables_dir: str, job: str = "word-count", runs=None) -> DataFrame:
     return scq.merged_counts(count_outputs(spark, tables_dir), job, runs)
+
+
+def passenger_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tbq.passenger_csv_load(passengers(spark, tables_dir), fresh_dir(spark, "passenger_csv"))
+
+
+# ---------------------------------------------------------------- corpus files
+
+
+def file_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corpus_files.file_texts(corpus_lines(spark, tables_dir))
+
+
+def corpus_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corpus_files.corpus_text_load(corpus_lines(spark, tables_dir), fresh_dir(spark, "corpus_text"))
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def corpus_report_job(spark: SparkSession, tables_dir: str, folders=None) -> DataFrame:
+    return jobs.corpus_report_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "corpus_report"), folders)
+
+
+def raw_count_suite_job(spark: SparkSession, tables_dir: str, folders=None) -> DataFrame:
+    return jobs.raw_count_suite_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "raw_count_suite"), folders)
+
+
+def bounded_count_suite_job(spark: SparkSession, tables_dir: str, folders=None) -> DataFrame:
+    return jobs.bounded_count_suite_job(
+        corpus_lines(spark, tables_dir), fresh_dir(spark, "bounded_count_suite"), folders
+    )
+
+
+def threshold_suite_job(spark: SparkSession, tables_dir: str, folders=None) -> DataFrame:
+    return jobs.threshold_suite_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "threshold_suite"), folders)
