@@ -214,3 +214,26 @@ def threshold_suite_rows(
 def threshold_suite_by_folder_prefix(lines: DataFrame, folders=DEFAULT_FOLDERS) -> DataFrame:
     """``(n_folders, output, key, cnt)``: the threshold suite over the first ``k`` folders."""
     return threshold_suite_rows(lines, by_prefix=True, folders=folders)
+
+
+def incremental_folder_counts_upsert(lines: DataFrame, root: str, folders=DEFAULT_FOLDERS) -> DataFrame:
+    """Adds one folder at a time, in order, to the keyed word-count table at ``root``.
+
+    Each folder is one batch (reading only that folder's rows); a folder
+    already applied is skipped, so a re-run after a stop resumes where it
+    left off.  Returns ``(token, cnt, n_folders)`` of the final table.
+    """
+    from wordloom.operators.upsert import KeyedCounts
+
+    table = KeyedCounts(lines.sparkSession, root, key="token", cnt_type="bigint", batches_column="n_folders")
+    for name in folders:
+        part = lines.where(in_folders(F.col("path"), [name]))
+        counts = tq.word_counts(part).select(F.lit(name).alias("batch"), "token", "cnt")
+        table.upsert(counts)
+    return table.read()
+
+
+INCREMENTAL_FOLDER_COUNTS_UPSERT_SQL = (
+    f"SELECT token, count(*) AS cnt, count(DISTINCT folder) AS n_folders FROM ({_WORDS_WITH_FOLDER_SQL}) "
+    f"WHERE folder IN ({', '.join(repr(f) for f in DEFAULT_FOLDERS)}) GROUP BY token"
+)

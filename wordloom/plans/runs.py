@@ -270,3 +270,14 @@ def bounded_count_suite_job(spark: SparkSession, tables_dir: str, folders=None)
 
 def threshold_suite_job(spark: SparkSession, tables_dir: str, folders=None) -> DataFrame:
     return jobs.threshold_suite_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "threshold_suite"), folders)
+
+
+# ---------------------------------------------------------------- keyed tables
+
+
+def merge_saved_counts(spark: SparkSession, tables_dir: str, job: str = "word-count", runs=None) -> DataFrame:
+    return scq.merge_saved_counts(count_outputs(spark, tables_dir), fresh_dir(spark, "merged_counts"), job, runs)
+
+
+def incremental_folder_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fqy.incremental_folder_counts_upsert(corpus_lines(spark, tables_dir), fresh_dir(spark, "folder_counts"))

@@ -81,3 +81,24 @@ SELECT k AS key, CAST(sum(CAST(after AS HUGEINT)) AS DECIMAL(38,0)) AS cnt, coun
 FROM (SELECT DISTINCT run_id, part_file, line, k, after, reason, job FROM ({_CHECKED_SQL}))
 WHERE reason IS NULL AND job = 'word-count' GROUP BY k
 """
+
+
+def merge_saved_counts(count_outputs: DataFrame, root: str, job: str = "word-count", runs=None) -> DataFrame:
+    """Upserts the chosen runs of one job into the keyed counts table at ``root``.
+
+    Returns the table ``(key, cnt decimal(38,0), n_runs)``.  Runs already merged
+    are skipped, so re-running (also after a stop) leaves the same table.
+    """
+    from wordloom.operators.upsert import KeyedCounts
+
+    chosen = count_outputs.where(F.col("job") == job)
+    if runs is not None:
+        chosen = chosen.where(F.col("run_id").isin(list(runs)))
+    entries = valid_entries(chosen.dropDuplicates(["run_id", "part_file", "line"]))
+    per_run = entries.groupBy(F.col("run_id").cast("string").alias("batch"), "key").agg(
+        F.sum(F.col("cnt").cast("decimal(38,0)")).alias("cnt")
+    )
+    table = KeyedCounts(count_outputs.sparkSession, root, key="key", cnt_type="decimal(38,0)",
+                        batches_column="n_runs")
+    table.upsert(per_run)
+    return table.read()
