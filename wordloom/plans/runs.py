@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.functions.text import DEFAULT_FOLDERS
+from wordloom.plans import approx
 from wordloom.plans import folder_queries as fqy
 from wordloom.plans import jobs
 from wordloom.plans import saved_counts as scq
@@ -281,3 +282,22 @@ def merge_saved_counts(spark: SparkSession, tables_dir: str, job: str = "word-co
 
 def incremental_folder_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fqy.incremental_folder_counts_upsert(corpus_lines(spark, tables_dir), fresh_dir(spark, "folder_counts"))
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_word_counts(corpus_lines(spark, tables_dir))
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str, min_count: int = 1000) -> DataFrame:
+    return approx.approx_frequent_words(corpus_lines(spark, tables_dir), min_count)
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    return approx.approx_top_words(corpus_lines(spark, tables_dir), n)
+
+
+def approx_distinct_words_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_words_by_folder(corpus_lines(spark, tables_dir))
