@@ -237,3 +237,15 @@ INCREMENTAL_FOLDER_COUNTS_UPSERT_SQL = (
     f"SELECT token, count(*) AS cnt, count(DISTINCT folder) AS n_folders FROM ({_WORDS_WITH_FOLDER_SQL}) "
     f"WHERE folder IN ({', '.join(repr(f) for f in DEFAULT_FOLDERS)}) GROUP BY token"
 )
+
+
+_NUMBER_WORD_PAIRS_WITH_FOLDER_SQL = (
+    f"SELECT split_part(path, '/', 1) AS folder, t[i] || ' ' || t[i + 1] AS pair FROM "
+    f"(SELECT path, t, unnest(range(1, len(t))) AS i FROM (SELECT path, {q.WHITESPACE} AS t FROM corpus_lines) "
+    f"WHERE len(t) > 1) WHERE regexp_full_match(t[i], {q.NUMBER}) AND regexp_full_match(t[i + 1], {q.WORD})"
+)
+TOP_NUMBER_WORD_BIGRAMS_BY_FOLDER_PREFIX_SQL = (
+    f"SELECT CAST(n_folders AS INTEGER) AS n_folders, pair, cnt FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY n_folders ORDER BY cnt DESC, pair) AS rk FROM (SELECT n_folders, pair, count(*) AS cnt FROM "
+    f"({_prefix_sql(_NUMBER_WORD_PAIRS_WITH_FOLDER_SQL)}) GROUP BY n_folders, pair)) WHERE rk <= 100"
+)

@@ -120,3 +120,40 @@ def threshold_suite_job(
         .unionByName(saved_rows("word-count100", True))
         .unionByName(saved_rows("word-pairs100", True))
     )
+
+
+CORPUS_REPORT_JOB_SQL = (
+    f"SELECT 'B1' AS question, token AS key, cnt FROM ({tq.EXACT_COUNT_WORDS_SQL}) "
+    f"UNION ALL SELECT 'B2', pair, cnt FROM ({tq.EXACT_COUNT_BIGRAMS_SQL}) "
+    f"UNION ALL SELECT 'B3', token, cnt FROM ({tq.TOP_WORDS_SQL}) "
+    f"UNION ALL SELECT 'B4', pair, cnt FROM ({tq.TOP_NUMBER_WORD_BIGRAMS_SQL})"
+)
+
+THRESHOLD_SUITE_JOB_SQL = (
+    f"SELECT 'word-count' AS output, token AS key, cnt FROM ({tq.FREQUENT_WORDS_SQL}) "
+    f"UNION ALL SELECT 'word-pairs', pair, cnt FROM ({tq.EXACT_COUNT_CHAINED_PAIRS_SQL}) "
+    f"UNION ALL SELECT 'word-count100', token, cnt FROM ({tq.TOP_WORD_FREQUENCIES_SQL}) "
+    f"UNION ALL SELECT 'word-pairs100', pair, cnt FROM ({tq.TOP_NUMBER_CONTEXT_PAIRS_SQL})"
+)
+
+
+def _stripe_lines_sql(flat: str) -> str:
+    return (
+        f"SELECT token || chr(9) || '{{' || coalesce(string_agg(CASE WHEN neighbor IS NOT NULL THEN "
+        f"neighbor || '=' || CAST(cnt AS VARCHAR) END, ', ' ORDER BY neighbor), '') || '}}' AS line "
+        f"FROM ({flat}) GROUP BY token"
+    )
+
+
+def _suite_sql(counts: str, pairs: str, flat: str) -> str:
+    return (
+        f"SELECT 'word-count' AS output, token || chr(9) || CAST(cnt AS VARCHAR) AS line FROM ({counts}) "
+        f"UNION ALL SELECT 'word-pairs', pair || chr(9) || CAST(cnt AS VARCHAR) FROM ({pairs}) "
+        f"UNION ALL SELECT 'word-stripes', line FROM ({_stripe_lines_sql(flat)})"
+    )
+
+
+RAW_COUNT_SUITE_JOB_SQL = _suite_sql(tq.RAW_WORD_COUNT_SQL, tq.RAW_WORD_PAIRS_SQL, tq.RAW_NEIGHBOR_COUNTS_SQL)
+BOUNDED_COUNT_SUITE_JOB_SQL = _suite_sql(
+    tq.BOUNDED_TOKEN_COUNT_SQL, tq.BOUNDED_TOKEN_PAIRS_SQL, tq.BOUNDED_NEIGHBOR_COUNTS_SQL
+)
