@@ -60,6 +60,9 @@ CASES = {
     "corpus_report_job": jobs.CORPUS_REPORT_JOB_SQL,
     "threshold_suite_job": jobs.THRESHOLD_SUITE_JOB_SQL,
     "bounded_count_suite_job": jobs.BOUNDED_COUNT_SUITE_JOB_SQL,
+    "raw_neighbor_counts": tq.RAW_NEIGHBOR_COUNTS_SQL,
+    "bounded_neighbor_counts": tq.BOUNDED_NEIGHBOR_COUNTS_SQL,
+    "raw_count_suite_job": jobs.RAW_COUNT_SUITE_JOB_SQL,
 }
 
 

@@ -47,6 +47,6 @@ def tuple_line(key: Column, cnt: Column) -> Column:
 
 def stripe_text(stripe: Column) -> Column:
     """``{n1=c1, n2=c2}`` with entries in code-point order of the neighbour."""
-    entries = F.array_sort(F.map_entries(stripe))
+    entries = F.sort_array(F.map_entries(stripe))
     parts = F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"].cast("string")))
     return F.concat(F.lit("{"), F.array_join(parts, ", "), F.lit("}"))

@@ -159,3 +159,32 @@ def number_context_pairs(lines: DataFrame, number: str = "[0-9]+", word: str = "
         *keep, head.alias("number"), F.explode(F.split(F.col("_seg"), " ", -1)).alias("word")
     )
     return numbered.where(full_match(F.col("word"), word))
+
+
+def neighbor_counts(lines: DataFrame, tokens: Column, keep_pattern: str | None = None, lone: bool = False) -> DataFrame:
+    """``(token, neighbor, cnt)``: how often ``neighbor`` stood directly next to ``token`` in a line.
+
+    Same rules as ``neighbors``, counted as unordered pairs first: each
+    adjacent pair is keyed by ``(least, greatest)`` and aggregated once, and
+    only the aggregated rows are mirrored into both directions (a token next
+    to itself adds two).  The shuffle carries half the rows it would if both
+    directions were generated before counting.
+    """
+    arr = lines.select(tokens.alias("_t"))
+    pairs = _zip_next(F.col("_t"))
+    if lone:
+        single = F.array(F.struct(F.element_at("_t", 1).alias("left"), F.lit(None).cast("string").alias("right")))
+        pairs = F.when(F.size("_t") == 1, single).otherwise(pairs)
+    flat = arr.select(F.inline_outer(pairs)).where(F.col("left").isNotNull())
+    if keep_pattern is not None:
+        flat = flat.where(full_match(F.col("left"), keep_pattern) & full_match(F.col("right"), keep_pattern))
+    lo = F.when(F.col("right").isNull(), F.col("left")).otherwise(F.least("left", "right"))
+    hi = F.when(F.col("right").isNull(), F.lit(None).cast("string")).otherwise(F.greatest("left", "right"))
+    undirected = flat.groupBy(lo.alias("_a"), hi.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+    both = F.when(F.col("_b").isNull(), F.array(F.struct(F.col("_a").alias("token"), F.col("_b").alias("neighbor"), F.col("_c").alias("cnt"))))\
+        .when(F.col("_a") == F.col("_b"), F.array(F.struct(F.col("_a").alias("token"), F.col("_b").alias("neighbor"), (F.col("_c") * 2).alias("cnt"))))\
+        .otherwise(F.array(
+            F.struct(F.col("_a").alias("token"), F.col("_b").alias("neighbor"), F.col("_c").alias("cnt")),
+            F.struct(F.col("_b").alias("token"), F.col("_a").alias("neighbor"), F.col("_c").alias("cnt")),
+        ))
+    return undirected.select(F.inline(both))

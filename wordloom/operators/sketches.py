@@ -40,9 +40,9 @@ def count_min_sketch(keys: DataFrame, key: str, width: int = DEFAULT_WIDTH, dept
     )
     full = counts.unionByName(grid).groupBy("_r", "_b").agg(F.sum("_c").alias("_c"))
     per_row = full.groupBy("_r").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_b", "_c"))), lambda e: e["_c"]).alias("_a")
+        F.transform(F.sort_array(F.collect_list(F.struct("_b", "_c"))), lambda e: e["_c"]).alias("_a")
     )
-    folded = per_row.agg(F.transform(F.array_sort(F.collect_list(F.struct("_r", "_a"))), lambda e: e["_a"]).alias("s"))
+    folded = per_row.agg(F.transform(F.sort_array(F.collect_list(F.struct("_r", "_a"))), lambda e: e["_a"]).alias("s"))
     return folded.scalar()
 
 

@@ -2,12 +2,13 @@
 
 The corpus comes in folders ``AA`` to ``AK``; scaling runs re-ran a query
 over the first folder, the first two, and so on.  Rather than re-reading the
-corpus once per folder set, these plans count once per ``(folder, key)`` and
-then expand each count to every prefix that contains its folder: a folder at
-position ``i`` contributes to ``k = i .. K``.  The expansion multiplies only
-the already reduced per-folder counts (at most ``K`` times), never the raw
-tokens, and all rankings per prefix are per-group top-n with a partial limit
-before the shuffle.
+corpus once per folder set, these plans aggregate once by key, keeping for
+each key the vector of its counts over the first ``k`` folders for every
+``k`` (``count_if(folder_index <= k)``): one shuffle, pre-aggregated map-side,
+whose buffer is ``K`` numbers per key.  Expanding a key to its ``K`` prefix
+rows then happens inside the task after that shuffle, and what follows is a
+filter (thresholds), a per-group top-n with a partial limit before its small
+shuffle, or an aggregate over at most ``K`` groups.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.functions import tokenize as tk
 from wordloom.functions.text import DEFAULT_FOLDERS, folder_of, in_folders
 from wordloom.operators import frequency as fq
+from wordloom.operators.tokens import class_tokens
 from wordloom.plans import oracle_sql as q
 from wordloom.plans import text_queries as tq
 
@@ -34,18 +37,24 @@ def _folder_index(folder: Column, folders) -> Column:
     return F.create_map(*pairs)[folder]
 
 
-def expand_to_prefixes(per_folder: DataFrame, key: str, folders=DEFAULT_FOLDERS, value: str = "cnt") -> DataFrame:
-    """``(n_folders, key, cnt)``: counts over the first ``k`` folders, for every ``k``.
+def prefix_totals(rows: DataFrame, key: str, folders=DEFAULT_FOLDERS, value: str | None = None) -> DataFrame:
+    """``(key, _cum)``: per key, ``_cum[k-1]`` = its total over the rows of the first ``k`` folders.
 
-    ``per_folder`` has ``(folder, key, value)``; folders outside ``folders``
-    never count.  A key appears for ``k`` only once it has occurred.
+    ``rows`` has a ``folder`` column and either one row per occurrence
+    (``value`` None) or a ``value`` column to sum.  Folders outside ``folders``
+    never count; keys only there are dropped.
     """
     idx = _folder_index(F.col("folder"), folders)
-    k = F.explode(F.sequence(idx, F.lit(len(folders)))).alias("n_folders")
-    expanded = per_folder.where(idx.isNotNull()).select(k, key, value)
-    return expanded.groupBy("n_folders", key).agg(F.sum(value).alias(value)).withColumn(
-        "n_folders", F.col("n_folders").cast("int")
-    )
+    known = rows.where(idx.isNotNull()).withColumn("_i", idx)
+    amount = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
+    cums = [F.coalesce(F.sum(F.when(F.col("_i") <= k, amount)), F.lit(0).cast("long")) for k in range(1, len(folders) + 1)]
+    return known.groupBy(key).agg(F.array(*cums).alias("_cum"))
+
+
+def prefix_rows(totals: DataFrame, key: str) -> DataFrame:
+    """``(n_folders, key, cnt)`` from ``prefix_totals``: one row per prefix where the key occurs."""
+    exploded = totals.select(key, F.posexplode("_cum").alias("_p", "cnt"))
+    return exploded.where(F.col("cnt") > 0).select((F.col("_p") + 1).cast("int").alias("n_folders"), key, "cnt")
 
 
 def word_counts_by_folder(lines: DataFrame) -> DataFrame:
@@ -74,29 +83,26 @@ TOP_WORDS_PER_FOLDER_SQL = (
 def vocabulary_by_folder_prefix(lines: DataFrame, folders=DEFAULT_FOLDERS) -> DataFrame:
     """``(n_folders, n_distinct, n_tokens)`` over the first ``k`` folders, every ``k``.
 
-    ``n_distinct`` counts each word at the first folder where it occurs;
-    ``n_tokens`` sums the folders' token totals.  Both are then carried
-    forward to every larger prefix.  Every ``k`` has a row, zero when empty.
+    From each word's prefix totals: ``n_distinct`` counts words with a
+    non-zero total at ``k`` and ``n_tokens`` sums the totals.  Every ``k`` has
+    a row, zero when empty.
     """
-    per_folder = word_counts_by_folder(lines)
-    idx = _folder_index(F.col("folder"), folders)
-    known = per_folder.where(idx.isNotNull()).withColumn("_i", idx)
-    firsts = known.groupBy("token").agg(F.min("_i").alias("_i")).groupBy("_i").agg(
-        F.count(F.lit(1)).alias("n_distinct"), F.lit(0).cast("bigint").alias("n_tokens")
+    totals = prefix_totals(_words_with_folder(lines), "token", folders)
+    per_k = totals.select(F.posexplode("_cum").alias("_p", "_c")).groupBy("_p").agg(
+        F.count_if(F.col("_c") > 0).alias("n_distinct"), F.sum("_c").alias("n_tokens")
     )
-    totals = known.groupBy("_i").agg(F.lit(0).cast("bigint").alias("n_distinct"), F.sum("cnt").alias("n_tokens"))
-    spark = lines.sparkSession
-    grid = spark.range(1, len(folders) + 1).select(
-        F.col("id").cast("int").alias("_i"),
-        F.lit(0).cast("bigint").alias("n_distinct"),
+    grid = lines.sparkSession.range(len(folders)).select(
+        F.col("id").cast("int").alias("_p"), F.lit(0).cast("bigint").alias("n_distinct"),
         F.lit(0).cast("bigint").alias("n_tokens"),
     )
-    parts = firsts.unionByName(totals).unionByName(grid)
-    k = F.explode(F.sequence(F.col("_i"), F.lit(len(folders)))).alias("n_folders")
-    expanded = parts.select(k, "n_distinct", "n_tokens")
-    return expanded.groupBy("n_folders").agg(
+    both = per_k.unionByName(grid).groupBy("_p").agg(
         F.sum("n_distinct").cast("bigint").alias("n_distinct"), F.sum("n_tokens").cast("bigint").alias("n_tokens")
-    ).select(F.col("n_folders").cast("int"), "n_distinct", "n_tokens")
+    )
+    return both.select((F.col("_p") + 1).cast("int").alias("n_folders"), "n_distinct", "n_tokens")
+
+
+def _words_with_folder(lines: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
+    return class_tokens(with_folder(lines), tokenizer, tk.WORD, keep=("folder",))
 
 
 def _prefix_sql(inner: str, folders=DEFAULT_FOLDERS) -> str:
@@ -121,7 +127,7 @@ VOCABULARY_BY_FOLDER_PREFIX_SQL = (
 
 def top_words_by_folder_prefix(lines: DataFrame, n: int = 100, folders=DEFAULT_FOLDERS) -> DataFrame:
     """``(n_folders, token, cnt)``: the top ``n`` words over the first ``k`` folders, every ``k``."""
-    prefixed = expand_to_prefixes(word_counts_by_folder(lines), "token", folders)
+    prefixed = prefix_rows(prefix_totals(_words_with_folder(lines), "token", folders), "token")
     return fq.top_k_per_group(prefixed, ["n_folders"], n, "token")
 
 
@@ -134,8 +140,8 @@ TOP_WORDS_BY_FOLDER_PREFIX_SQL = (
 
 def top_number_word_bigrams_by_folder_prefix(lines: DataFrame, n: int = 100, folders=DEFAULT_FOLDERS) -> DataFrame:
     """``(n_folders, pair, cnt)``: top ``n`` number-word pairs over the first ``k`` folders."""
-    per_folder = tq.number_word_bigram_counts(with_folder(lines), by=("folder",))
-    prefixed = expand_to_prefixes(per_folder, "pair", folders)
+    pairs = tq.number_word_bigrams(with_folder(lines), keep=("folder",))
+    prefixed = prefix_rows(prefix_totals(pairs, "pair", folders), "pair")
     return fq.top_k_per_group(prefixed, ["n_folders"], n, "pair")
 
 
@@ -186,9 +192,9 @@ def threshold_suite_rows(
     """
     if by_prefix:
         lf = with_folder(lines)
-        words = expand_to_prefixes(tq.space_word_counts(lf, by=("folder",)), "token", folders)
-        chained = expand_to_prefixes(tq.chained_word_pair_counts(lines, by_folder=True), "pair", folders)
-        context = expand_to_prefixes(tq.number_context_pair_counts(lf, by=("folder",)), "pair", folders)
+        words = prefix_rows(prefix_totals(_words_with_folder(lines, "space"), "token", folders), "token")
+        chained = prefix_rows(prefix_totals(tq.chained_word_pairs(lines, with_folder_col=True), "pair", folders), "pair")
+        context = prefix_rows(prefix_totals(tq.number_context_pairs(lf, keep=("folder",)), "pair", folders), "pair")
         g = ["n_folders"]
         top_words_ = fq.top_distinct_counts_per_group(words, g, n, "token")
         top_context = fq.top_distinct_counts_per_group(context, g, n, "pair")

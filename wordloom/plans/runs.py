@@ -301,3 +301,14 @@ def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> Data
 
 def approx_distinct_words_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_words_by_folder(corpus_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- flat stripes
+
+
+def raw_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tq.raw_neighbor_counts(corpus_lines(spark, tables_dir))
+
+
+def bounded_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tq.bounded_neighbor_counts(corpus_lines(spark, tables_dir))

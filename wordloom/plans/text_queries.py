@@ -229,11 +229,16 @@ TRUE_WORD_BIGRAMS_SQL = (
 )
 
 
+def number_word_bigrams(lines: DataFrame, keep=()) -> DataFrame:
+    """``(*keep, pair)``: every adjacent ``NUMBER WORD`` pair of a line, joined by a space."""
+    pairs = pr.adjacent_pairs(lines, tk.whitespace_tokens(F.col("line")), singletons=False, keep=keep)
+    kept = pairs.where(tk.full_match(F.col("left"), tk.NUMBER) & tk.full_match(F.col("right"), tk.WORD))
+    return kept.select(*keep, _pair_key(" ").alias("pair"))
+
+
 def number_word_bigram_counts(lines: DataFrame, by=()) -> DataFrame:
     """Counts of adjacent ``NUMBER WORD`` pairs within a line, per ``by`` columns."""
-    pairs = pr.adjacent_pairs(lines, tk.whitespace_tokens(F.col("line")), singletons=False, keep=by)
-    kept = pairs.where(tk.full_match(F.col("left"), tk.NUMBER) & tk.full_match(F.col("right"), tk.WORD))
-    return fq.count_by(kept.select(*by, _pair_key(" ").alias("pair")), *by, "pair")
+    return fq.count_by(number_word_bigrams(lines, keep=by), *by, "pair")
 
 
 def top_number_word_bigrams(lines: DataFrame, n: int = 100) -> DataFrame:
@@ -248,10 +253,15 @@ NUMBER_WORD_BIGRAM_COUNTS_SQL = (
 TOP_NUMBER_WORD_BIGRAMS_SQL = f"SELECT * FROM ({NUMBER_WORD_BIGRAM_COUNTS_SQL}) ORDER BY cnt DESC, pair LIMIT 100"
 
 
+def number_context_pairs(lines: DataFrame, keep=()) -> DataFrame:
+    """``(*keep, pair)``: each word of a line with the latest number before it, as ``number:word``."""
+    pairs = pr.number_context_pairs(lines, number=tk.NUMBER, word=tk.WORD, keep=keep)
+    return pairs.select(*keep, F.concat_ws(":", "number", "word").alias("pair"))
+
+
 def number_context_pair_counts(lines: DataFrame, by=()) -> DataFrame:
     """Counts of ``number:word`` pairs: each word with the latest number before it on its line."""
-    pairs = pr.number_context_pairs(lines, number=tk.NUMBER, word=tk.WORD, keep=by)
-    return fq.count_by(pairs.select(*by, F.concat_ws(":", "number", "word").alias("pair")), *by, "pair")
+    return fq.count_by(number_context_pairs(lines, keep=by), *by, "pair")
 
 
 def top_number_context_pairs(lines: DataFrame, n: int = 100) -> DataFrame:
@@ -328,16 +338,18 @@ def top_chained_pairs(lines: DataFrame, n: int = 100) -> DataFrame:
 TOP_CHAINED_PAIRS_SQL = f"SELECT * FROM ({BOUNDED_TOKEN_PAIRS_SQL}) ORDER BY cnt DESC, pair LIMIT 100"
 
 
-def chained_word_pair_counts(lines: DataFrame, by_folder: bool = False, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """Counts of ``previous:word`` with non-word-run splitting, chained within a file.
-
-    With ``by_folder`` the counts are per folder of the file (``folder`` column).
-    """
+def chained_word_pairs(lines: DataFrame, with_folder_col: bool = False,
+                       block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """``([folder,] pair)``: each word with the previous word of its file (non-word-run split)."""
     kept = tk.kept_tokens(F.col("line"), "nonword", tk.WORD)
     pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span)
-    by = [folder_of(F.col("path")).alias("folder")] if by_folder else []
-    keys = ["folder"] if by_folder else []
-    return fq.count_by(pairs.select(*by, _pair_key(":").alias("pair")), *keys, "pair")
+    by = [folder_of(F.col("path")).alias("folder")] if with_folder_col else []
+    return pairs.select(*by, _pair_key(":").alias("pair"))
+
+
+def chained_word_pair_counts(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Counts of ``previous:word`` with non-word-run splitting, chained within a file."""
+    return fq.count_by(chained_word_pairs(lines, block_span=block_span), "pair")
 
 
 def exact_count_chained_pairs(lines: DataFrame, count: int = 1000) -> DataFrame:
@@ -357,13 +369,13 @@ def fold_stripes(flat: DataFrame) -> DataFrame:
     neighbour gets an empty map.  The fold runs last, on already counted rows.
     """
     entry = F.when(F.col("neighbor").isNotNull(), F.struct(F.col("neighbor").alias("k"), F.col("cnt").alias("v")))
-    entries = F.array_sort(F.collect_list(entry))
+    entries = F.sort_array(F.collect_list(entry))
     return flat.groupBy("token").agg(F.map_from_entries(entries).alias("stripe"))
 
 
 def raw_neighbor_counts(lines: DataFrame) -> DataFrame:
     """Flat stripes ``(token, neighbor, cnt)`` of raw tokens; lone tokens have a null neighbour."""
-    return fq.count_by(pr.neighbors(lines, tk.raw_tokens(F.col("line")), lone=True), "token", "neighbor")
+    return pr.neighbor_counts(lines, tk.raw_tokens(F.col("line")), lone=True)
 
 
 def raw_word_stripes(lines: DataFrame) -> DataFrame:
@@ -374,7 +386,7 @@ def raw_word_stripes(lines: DataFrame) -> DataFrame:
 def bounded_neighbor_counts(lines: DataFrame) -> DataFrame:
     """Flat stripes of bounded tokens: both tokens kept and directly adjacent."""
     toks = F.split(F.lower(F.col("line")), tk.ALNUM_BREAK, -1)
-    return fq.count_by(pr.neighbors(lines, toks, keep_pattern=tk.BOUNDED), "token", "neighbor")
+    return pr.neighbor_counts(lines, toks, keep_pattern=tk.BOUNDED)
 
 
 def bounded_token_stripes(lines: DataFrame) -> DataFrame:

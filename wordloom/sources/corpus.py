@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.pairs import DEFAULT_BLOCK_SPAN
 
-_LINES = "array_sort(collect_list(struct({order} AS o, {text} AS t)))"
+_LINES = "sort_array(collect_list(struct({order} AS o, {text} AS t)))"
 
 
 def _ordered_join(order: str, text: str) -> F.Column:
