@@ -1,5 +1,7 @@
 """Validation, ranking and merging of saved count lines."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from wordloom.operators.saved_counts import parse_count_lines
@@ -51,3 +53,19 @@ def test_merge_is_idempotent_and_counts_resent_once(spark, scratch):
     assert again.exceptAll(direct).count() == 0
     assert scq.merged_counts(df, job="word-pairs").first().key == "a:b"
     assert df.where(F.col("line_id") == 6).transform(scq.saved_count_rejects).first().reason == "too_large"
+
+
+def test_upsert_ignores_an_abandoned_version(spark, scratch):
+    from wordloom.operators.upsert import KeyedCounts
+
+    root = scratch + "/keyed"
+    table = KeyedCounts(spark, root, key="key")
+    batch = spark.createDataFrame([("b1", "x", 2), ("b1", "y", 1)], "batch string, key string, cnt long")
+    assert table.upsert(batch) == 1
+    # A version whose data was written but whose batch list never was (a stop mid-upsert).
+    spark.createDataFrame([("x", 99, 9)], "key string, cnt long, n_batches long").write.parquet(root + "/v=2.stale/data")
+    more = spark.createDataFrame([("b2", "x", 1), ("b1", "x", 2)], "batch string, key string, cnt long")
+    assert table.upsert(more) == 2
+    assert table.upsert(more) == 2
+    assert sorted(tuple(r) for r in table.read().collect()) == [("x", 3, 2), ("y", 1, 1)]
+    assert os.path.isdir(root + "/v=2.stale")

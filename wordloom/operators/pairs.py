@@ -111,9 +111,11 @@ def chained_pairs(
 
     ends = _line_ends(base).withColumn("_blk", F.floor(F.col("_ord") / F.lit(block_span)))
     in_block = Window.partitionBy("_doc", "_blk").orderBy("_ord")
-    ends = ends.withColumn("_prev", F.lag("_last").over(in_block))
+    ends = ends.select("*", F.lag("_last").over(in_block).alias("_prev"), F.lead("_ord").over(in_block).alias("_next"))
 
-    blocks = ends.groupBy("_doc", "_blk").agg(F.max_by("_last", "_ord").alias("_blk_last"))
+    # The last line of each block, taken from the same window, so both uses
+    # read one exchange of the line ends instead of tokenizing them twice.
+    blocks = ends.where(F.col("_next").isNull()).select("_doc", "_blk", F.col("_last").alias("_blk_last"))
     across = Window.partitionBy("_doc").orderBy("_blk")
     blocks = blocks.select("_doc", "_blk", F.lag("_blk_last").over(across).alias("_carry"))
 

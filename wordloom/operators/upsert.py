@@ -1,18 +1,21 @@
 """A keyed counts table in a folder, grown by idempotent upserts.
 
-Layout below ``root``: one folder per version, ``v=<n>/data`` (the table as
-Parquet) and ``v=<n>/applied`` (the ids of every batch merged so far).  An
-upsert reads the newest complete version, merges one or more new batches
-with a full outer join on the key, and writes version ``n + 1``; the
-``applied`` folder is written last, so a version counts as complete only when
-its ``applied/_SUCCESS`` marker exists.  A job stopped half-way leaves an
-incomplete version that the next run overwrites, and re-applying a batch that
+Layout below ``root``: one folder per version attempt,
+``v=<n>.<id>/data`` (the table as Parquet) and ``v=<n>.<id>/applied`` (the
+ids of every batch merged so far).  An upsert reads the newest complete
+version, merges one or more new batches with a full outer join on the key,
+and writes version ``n + 1`` to a new folder; ``applied`` is written last, so
+a version counts as complete only when its ``applied/_SUCCESS`` marker
+exists.  A job stopped half-way leaves an incomplete folder that readers
+ignore (nothing is ever deleted or overwritten), and re-applying a batch that
 is already recorded changes nothing.  Each version is a written table, so the
 lineage of a long chain of upserts never grows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +27,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(n, folder)`` of the complete versions, oldest first."""
     fs, jvm = _fs(spark, root)
     base = jvm.org.apache.hadoop.fs.Path(root)
     if not fs.exists(base):
@@ -35,7 +39,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
         if name.startswith("v="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "applied/_SUCCESS")
             if fs.exists(marker):
-                done.append(int(name[2:]))
+                done.append((int(name[2:].split(".", 1)[0]), status.getPath().toString()))
     return sorted(done)
 
 
@@ -60,24 +64,27 @@ class KeyedCounts:
             T.StructField(self.batches_column, T.LongType()),
         ])
 
+    def _current(self) -> tuple[int, str | None]:
+        done = _versions(self.spark, self.root)
+        return done[-1] if done else (0, None)
+
     def version(self) -> int:
         """The newest complete version, 0 for an empty table."""
-        done = _versions(self.spark, self.root)
-        return done[-1] if done else 0
+        return self._current()[0]
 
     def read(self) -> DataFrame:
         """The current table."""
-        v = self.version()
-        if v == 0:
+        v, folder = self._current()
+        if folder is None:
             return self.spark.createDataFrame([], self._schema())
-        return self.spark.read.parquet(f"{self.root}/v={v}/data")
+        return self.spark.read.parquet(f"{folder}/data")
 
     def applied(self) -> DataFrame:
         """``(batch)``: ids of the batches merged into the current table."""
-        v = self.version()
-        if v == 0:
+        v, folder = self._current()
+        if folder is None:
             return self.spark.createDataFrame([], "batch string")
-        return self.spark.read.parquet(f"{self.root}/v={v}/applied")
+        return self.spark.read.parquet(f"{folder}/applied")
 
     def upsert(self, batches: DataFrame, batch_col: str = "batch") -> int:
         """Merges new batches into the table and returns the new version.
@@ -105,8 +112,7 @@ class KeyedCounts:
             .cast("long").alias(self.batches_column),
         )
         nxt = self.version() + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}/data")
-        done.unionByName(new_ids).distinct().coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/v={nxt}/applied"
-        )
+        folder = f"{self.root}/v={nxt}.{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(f"{folder}/data")
+        done.unionByName(new_ids).distinct().coalesce(1).write.mode("errorifexists").parquet(f"{folder}/applied")
         return nxt

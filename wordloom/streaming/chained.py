@@ -3,7 +3,7 @@
 A file's lines arrive in order but may be split over micro-batches, so the
 last kept token of each file is carried from one micro-batch to the next.
 That carry is explicit state: ``state/batch_id=<b>`` holds ``(path, last)``
-after micro-batch ``b``.  Pairs of a micro-batch are computed with the batch
+after micro-batch ``b`` (written once per attempt, never overwritten).  Pairs of a micro-batch are computed with the batch
 chaining operator (using the carry for each file's first line in the batch)
 and added to a keyed counts table whose upserts are recorded per
 micro-batch, so a replayed micro-batch is not counted twice.
@@ -19,13 +19,11 @@ from wordloom.functions import tokenize as tk
 from wordloom.operators import frequency as fq
 from wordloom.operators import pairs as pr
 from wordloom.operators.upsert import KeyedCounts
-from wordloom.sources.files import path_exists
+from wordloom.sources.attempts import read_keyed_attempts, write_attempt
 
 
 def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, state_dir):
-        return None
-    states = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
+    states = read_keyed_attempts(spark, state_dir, "batch_id", "path string, last string", below=batch_id)
     last = states.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
@@ -46,7 +44,7 @@ def _sink(out_dir: str):
         lasts = pr.last_elements(batch, kept)
         if carry is not None:
             lasts = carry.join(lasts, "path", "left_anti").unionByName(lasts)
-        lasts.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        write_attempt(lasts, f"{state_dir}/batch_id={batch_id}")
         batch.unpersist()
 
     return sink

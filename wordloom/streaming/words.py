@@ -9,12 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.functions import tokenize as tk
 from wordloom.operators import frequency as fq
 from wordloom.operators.tokens import class_tokens
-
-
-def _paths_below(spark: SparkSession, root: str) -> bool:
-    from wordloom.sources.files import path_exists
-
-    return path_exists(spark, root)
+from wordloom.sources.attempts import read_keyed_attempts, write_attempt
 
 
 def _start(stream: DataFrame, name: str, checkpoint: str, sink, mode: str, trigger) -> StreamingQuery:
@@ -25,23 +20,19 @@ def _start(stream: DataFrame, name: str, checkpoint: str, sink, mode: str, trigg
 
 
 def _changelog_sink(out_dir: str):
-    """Writes each micro-batch's updated rows to ``out_dir/batch_id=<id>`` (replaces a replayed batch)."""
+    """Writes each micro-batch's updated rows to a new attempt below ``out_dir/batch_id=<id>``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_attempt(batch, f"{out_dir}/batch_id={batch_id}")
 
     return sink
 
 
 def _latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """For each key, the row of the newest micro-batch that updated it."""
-    if not _paths_below(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(out_dir)
+    log = read_keyed_attempts(spark, out_dir, "batch_id", schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values]
-    )
+    newest = log.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values])
     return newest.select(*[c.split(" ")[0] for c in schema.split(", ")])
 
 
@@ -70,16 +61,13 @@ def _top_sink(out_dir: str, n: int):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = None
-        if _paths_below(spark, out_dir):
-            published = spark.read.parquet(out_dir).where(F.col("batch_id") < batch_id)
-            last = published.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                prev = published.where(F.col("batch_id") == last).select("token", "cnt")
+        published = read_keyed_attempts(spark, out_dir, "batch_id", "token string, cnt bigint", below=batch_id)
+        last = published.agg(F.max("batch_id")).first()[0]
         candidates = batch.select("token", "cnt")
-        if prev is not None:
+        if last is not None:
+            prev = published.where(F.col("batch_id") == last).select("token", "cnt")
             candidates = prev.join(candidates, "token", "left_anti").unionByName(candidates)
-        fq.top_k(candidates, n, "token").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_attempt(fq.top_k(candidates, n, "token"), f"{out_dir}/batch_id={batch_id}")
 
     return sink
 
@@ -91,10 +79,8 @@ def start_top_words(lines: DataFrame, checkpoint: str, out_dir: str, n: int = 10
 
 def top_words_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(token, cnt)``: the most recently published top list."""
-    if not _paths_below(spark, out_dir):
-        return spark.createDataFrame([], "token string, cnt bigint")
-    published = spark.read.parquet(out_dir)
-    last = published.select(F.max("batch_id")).scalar()
+    published = read_keyed_attempts(spark, out_dir, "batch_id", "token string, cnt bigint")
+    last = published.agg(F.max("batch_id")).first()[0]
     return published.where(F.col("batch_id") == last).select("token", "cnt")
 
 
