@@ -117,3 +117,13 @@ def test_selected_folders_counts_repeats(spark, small):
     aa = dict(tq.word_counts(fqy.restrict_to_folders(df, ["AA"])).select("token", "cnt").collect())
     base = dict(once.collect())
     assert dict(twice.collect()) == {k: base.get(k, 0) + aa.get(k, 0) for k in set(base) | set(aa)}
+
+
+def test_prefix_suite_job_writes_each_folder_set(spark, small, scratch):
+    df, _ = small
+    folders = ("AA", "AB", "AC")
+    out = scratch + "/prefix"
+    rows = jobs.threshold_suite_by_folder_prefix_job(df, out, folders)
+    direct = fqy.threshold_suite_by_folder_prefix(df, folders)
+    assert rows.exceptAll(direct).count() == 0 and direct.exceptAll(rows).count() == 0
+    assert {d for d in os.listdir(out) if d.startswith("n_folders=")} <= {f"n_folders={k}" for k in (1, 2, 3)}

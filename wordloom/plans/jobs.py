@@ -157,3 +157,38 @@ RAW_COUNT_SUITE_JOB_SQL = _suite_sql(tq.RAW_WORD_COUNT_SQL, tq.RAW_WORD_PAIRS_SQ
 BOUNDED_COUNT_SUITE_JOB_SQL = _suite_sql(
     tq.BOUNDED_TOKEN_COUNT_SQL, tq.BOUNDED_TOKEN_PAIRS_SQL, tq.BOUNDED_NEIGHBOR_COUNTS_SQL
 )
+
+
+RANKED_OUTPUTS = ("word-count100", "word-pairs100")
+
+
+def threshold_suite_by_folder_prefix_job(lines: DataFrame, output_dir: str, folders=None) -> DataFrame:
+    """The threshold suite for every folder set ``AA``, ``AA..AB``, ... in one run.
+
+    Writes ``n_folders=<k>/output=<name>/`` text folders below ``output_dir``
+    (``key<TAB>count`` for the thresholds, ``count<TAB>key`` highest first for
+    the rankings) with one partitioned write, and returns
+    ``(n_folders, output, key, cnt)`` read back.  Fails if ``output_dir`` exists.
+    """
+    from wordloom.functions.text import DEFAULT_FOLDERS, ranked_line, tab_line
+    from wordloom.plans.folder_queries import threshold_suite_by_folder_prefix
+
+    _refuse_existing(lines, output_dir)
+    rows = threshold_suite_by_folder_prefix(lines, folders or DEFAULT_FOLDERS)
+    ranked = F.col("output").isin(*RANKED_OUTPUTS)
+    line = F.when(ranked, ranked_line(F.col("cnt"), F.col("key"))).otherwise(tab_line(F.col("key"), F.col("cnt")))
+    order = F.when(ranked, -F.col("cnt")).otherwise(F.lit(0))
+    staged = rows.repartition("n_folders", "output").sortWithinPartitions("n_folders", "output", order, "key")
+    staged.select("n_folders", "output", line.alias("value")).write.partitionBy("n_folders", "output").option(
+        "lineSep", "\n").text(output_dir)
+    back = lines.sparkSession.read.option("lineSep", "\n").text(output_dir)
+    key_first = F.regexp_extract("value", r"\A(.*)\t([0-9]+)\z", 1)
+    cnt_first = F.regexp_extract("value", r"\A([0-9]+)\t(.*)\z", 2)
+    is_ranked = F.col("output").isin(*RANKED_OUTPUTS)
+    return back.select(
+        F.col("n_folders").cast("int"),
+        "output",
+        F.when(is_ranked, cnt_first).otherwise(key_first).alias("key"),
+        F.when(is_ranked, F.substring_index("value", "\t", 1)).otherwise(F.substring_index("value", "\t", -1))
+        .cast("long").alias("cnt"),
+    )

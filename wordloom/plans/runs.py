@@ -312,3 +312,7 @@ def raw_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bounded_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tq.bounded_neighbor_counts(corpus_lines(spark, tables_dir))
+
+
+def threshold_suite_by_folder_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.threshold_suite_by_folder_prefix_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "threshold_prefix"))
