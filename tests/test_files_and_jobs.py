@@ -127,3 +127,15 @@ def test_prefix_suite_job_writes_each_folder_set(spark, small, scratch):
     direct = fqy.threshold_suite_by_folder_prefix(df, folders)
     assert rows.exceptAll(direct).count() == 0 and direct.exceptAll(rows).count() == 0
     assert {d for d in os.listdir(out) if d.startswith("n_folders=")} <= {f"n_folders={k}" for k in (1, 2, 3)}
+
+
+def test_reading_several_paths(spark, scratch):
+    from wordloom.sources.files import read_lines_with_source, write_lines
+
+    df = spark.createDataFrame([("one\r",), ("two",)], "line string")
+    write_lines(df.coalesce(1), F.col("line"), scratch + "/a")
+    write_lines(df.coalesce(1), F.col("line"), scratch + "/b")
+    both = read_lines(spark, [scratch + "/a", scratch + "/b", scratch + "/a"])
+    assert sorted(r.value for r in both.collect()) == sorted(["one\r", "two"] * 3)
+    sources = read_lines_with_source(spark, scratch + "/b").collect()
+    assert all("/b/" in r.file_path for r in sources) and len(sources) == 2

@@ -98,7 +98,7 @@ def hourly_counts(lines: DataFrame, time_col: str, delay: str) -> DataFrame:
 
 
 HOURLY_LANDED_WORD_COUNTS_SQL = (
-    "SELECT date_trunc('hour', landed_at) AS window_start, token, count(*) AS cnt FROM "
+    "SELECT date_trunc('hour', landed_at AT TIME ZONE 'UTC') AS window_start, token, count(*) AS cnt FROM "
     "(SELECT landed_at, unnest(string_split_regex(lower(line), '[ \\t\\n\\x0B\\f\\r]+')) AS token "
     "FROM corpus_lines) WHERE regexp_full_match(token, '[a-z]+') GROUP BY window_start, token"
 )
