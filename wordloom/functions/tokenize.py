@@ -105,3 +105,39 @@ def kept_tokens(line: Column, tokenizer: str, pattern: str) -> Column:
     """
     text = line if tokenizer == "raw" else F.lower(line)
     return F.filter(F.split(text, SPLIT_PATTERN[tokenizer], -1), lambda t: full_match(t, pattern))
+
+
+def split_keeping_leading(line: Column, tokenizer: str) -> Column:
+    """The tokenizer without its all-delimiter rule: trailing delimiters stripped, then split.
+
+    Differs from the full tokenizer only on a line made of delimiters, which
+    gives ``[""]`` here instead of no tokens.  Exact wherever a lone empty
+    token cannot count (anything filtered to a non-empty token class).
+    """
+    text = line if tokenizer == "raw" else F.lower(line)
+    pattern = SPLIT_PATTERN[tokenizer]
+    return F.split(F.regexp_replace(text, "(?:" + pattern + r")+\z", ""), pattern, -1)
+
+
+def plain_split(line: Column, tokenizer: str) -> Column:
+    """The tokenizer's split with every empty token kept, for pairs of non-empty classes.
+
+    Extra empty tokens only add pairs with an empty side, which a class
+    filter rejects, so pairs of two non-empty class tokens come out exact.
+    """
+    text = line if tokenizer == "raw" else F.lower(line)
+    return F.split(text, SPLIT_PATTERN[tokenizer], -1)
+
+
+def raw_ends(line: Column) -> tuple[Column, Column]:
+    """First and last raw token of a line (both null when it has no tokens), without splitting.
+
+    A line of only spaces has no tokens; otherwise the first token ends at the
+    first space and the last one starts after the last space once trailing
+    spaces are gone (``rtrim`` removes exactly U+0020).
+    """
+    trimmed = F.rtrim(line)
+    none = (line != "") & (trimmed == "")
+    first = F.when(~none, F.substring_index(line, " ", 1))
+    last = F.when(~none, F.substring_index(trimmed, " ", -1))
+    return first, last

@@ -84,6 +84,7 @@ def chained_pairs(
     drop_empty_left: bool = False,
     block_span: int = DEFAULT_BLOCK_SPAN,
     carry_in: DataFrame | None = None,
+    ends: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """``(doc, left, right)``: each element of a document's sequence with the one before it.
 
@@ -96,6 +97,9 @@ def chained_pairs(
     * ``drop_empty_left``: drop pairs whose left side is an empty token.
     * ``carry_in``: optional ``(doc, last)`` table of the element that precedes
       each document's lines in this input (the state of an incremental run).
+    * ``ends``: optional cheaper expressions for a line's first and last
+      element (null for an empty sequence), used instead of ``seq`` for the
+      carry between lines.
 
     Plan: pairs inside a line are a zip of the array.  For the first element of
     a line, the predecessor is the last element of the latest earlier line with
@@ -109,7 +113,13 @@ def chained_pairs(
 
     inner = base.select("_doc", F.inline_outer(_zip_next(F.col("_s")))).where(F.col("left").isNotNull())
 
-    ends = _line_ends(base).withColumn("_blk", F.floor(F.col("_ord") / F.lit(block_span)))
+    if ends is None:
+        line_ends = _line_ends(base)
+    else:
+        line_ends = lines.select(
+            F.col(doc).alias("_doc"), F.col(order).alias("_ord"), ends[0].alias("_first"), ends[1].alias("_last")
+        ).where(F.col("_first").isNotNull())
+    ends = line_ends.withColumn("_blk", F.floor(F.col("_ord") / F.lit(block_span)))
     in_block = Window.partitionBy("_doc", "_blk").orderBy("_ord")
     ends = ends.select("*", F.lag("_last").over(in_block).alias("_prev"), F.lead("_ord").over(in_block).alias("_next"))
 

@@ -194,7 +194,9 @@ def exact_count_bigrams(lines: DataFrame, count: int = 1000) -> DataFrame:
 
     A one-token line is a window of that token alone, keyed by the token.
     """
-    wins = pr.adjacent_pairs(lines, tk.whitespace_tokens(F.col("line")), singletons=True)
+    # One-token windows depend on the exact token count, so trailing delimiters
+    # are stripped; an all-delimiter line yields only an empty, rejected token.
+    wins = pr.adjacent_pairs(lines, tk.split_keeping_leading(F.col("line"), "whitespace"), singletons=True)
     right = F.coalesce(F.col("right"), F.col("left"))
     kept = wins.where(tk.full_match(F.col("left"), tk.WORD) & tk.full_match(right, tk.WORD))
     counts = fq.count_by(kept.select(_pair_key(" ").alias("pair")), "pair")
@@ -218,7 +220,7 @@ EXACT_COUNT_BIGRAMS_SQL = (
 
 def true_word_bigrams(lines: DataFrame) -> DataFrame:
     """Adjacent pairs of letter-only words within a line (no one-word windows)."""
-    pairs = pr.adjacent_pairs(lines, tk.whitespace_tokens(F.col("line")), singletons=False)
+    pairs = pr.adjacent_pairs(lines, tk.plain_split(F.col("line"), "whitespace"), singletons=False)
     kept = pairs.where(tk.full_match(F.col("left"), tk.WORD) & tk.full_match(F.col("right"), tk.WORD))
     return fq.count_by(kept.select(_pair_key(" ").alias("pair")), "pair")
 
@@ -231,7 +233,7 @@ TRUE_WORD_BIGRAMS_SQL = (
 
 def number_word_bigrams(lines: DataFrame, keep=()) -> DataFrame:
     """``(*keep, pair)``: every adjacent ``NUMBER WORD`` pair of a line, joined by a space."""
-    pairs = pr.adjacent_pairs(lines, tk.whitespace_tokens(F.col("line")), singletons=False, keep=keep)
+    pairs = pr.adjacent_pairs(lines, tk.plain_split(F.col("line"), "whitespace"), singletons=False, keep=keep)
     kept = pairs.where(tk.full_match(F.col("left"), tk.NUMBER) & tk.full_match(F.col("right"), tk.WORD))
     return kept.select(*keep, _pair_key(" ").alias("pair"))
 
@@ -294,7 +296,8 @@ def raw_word_pairs(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) ->
     its file) forms no pair; the token itself may be empty (``word:``).
     """
     pairs = pr.chained_pairs(
-        lines, tk.raw_tokens(F.col("line")), first_partner=None, drop_empty_left=True, block_span=block_span
+        lines, tk.raw_tokens(F.col("line")), first_partner=None, drop_empty_left=True, block_span=block_span,
+        ends=tk.raw_ends(F.col("line")),
     )
     return fq.count_by(pairs.select(_pair_key(":").alias("pair")), "pair")
 
@@ -385,8 +388,7 @@ def raw_word_stripes(lines: DataFrame) -> DataFrame:
 
 def bounded_neighbor_counts(lines: DataFrame) -> DataFrame:
     """Flat stripes of bounded tokens: both tokens kept and directly adjacent."""
-    toks = F.split(F.lower(F.col("line")), tk.ALNUM_BREAK, -1)
-    return pr.neighbor_counts(lines, toks, keep_pattern=tk.BOUNDED)
+    return pr.neighbor_counts(lines, tk.plain_split(F.col("line"), "alnum"), keep_pattern=tk.BOUNDED)
 
 
 def bounded_token_stripes(lines: DataFrame) -> DataFrame:
