@@ -63,6 +63,7 @@ CASES = {
     "raw_neighbor_counts": tq.RAW_NEIGHBOR_COUNTS_SQL,
     "bounded_neighbor_counts": tq.BOUNDED_NEIGHBOR_COUNTS_SQL,
     "raw_count_suite_job": jobs.RAW_COUNT_SUITE_JOB_SQL,
+    "top_neighbors": tq.TOP_NEIGHBORS_SQL,
 }
 
 

@@ -316,3 +316,7 @@ def bounded_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_suite_by_folder_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.threshold_suite_by_folder_prefix_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "threshold_prefix"))
+
+
+def top_neighbors(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return tq.top_neighbors(corpus_lines(spark, tables_dir), n)

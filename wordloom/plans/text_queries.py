@@ -429,3 +429,18 @@ NEIGHBOR_RELATIVE_FREQUENCY_SQL = (
     f"SELECT token, neighbor, cnt, cnt / sum(cnt) OVER (PARTITION BY token) AS rel "
     f"FROM ({BOUNDED_NEIGHBOR_COUNTS_SQL})"
 )
+
+
+def top_neighbors(lines: DataFrame, n: int = 10) -> DataFrame:
+    """``(token, neighbor, cnt)``: each bounded token's ``n`` most frequent bounded neighbours.
+
+    A bounded slice of the stripe: ties by neighbour ascending.  Per-task
+    partial limits keep even a very frequent token's shuffle to ``n`` rows per task.
+    """
+    return fq.top_k_per_group(bounded_neighbor_counts(lines), ["token"], n, "neighbor")
+
+
+TOP_NEIGHBORS_SQL = (
+    f"SELECT token, neighbor, cnt FROM (SELECT *, row_number() OVER (PARTITION BY token ORDER BY cnt DESC, neighbor) "
+    f"AS rk FROM ({BOUNDED_NEIGHBOR_COUNTS_SQL})) WHERE rk <= 10"
+)
