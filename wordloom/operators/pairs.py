@@ -53,28 +53,6 @@ def adjacent_pairs(lines: DataFrame, tokens: Column, singletons: bool = True, ke
     return out.where(F.col("left").isNotNull())
 
 
-def neighbors(lines: DataFrame, tokens: Column, keep_pattern: str | None = None, lone: bool = False) -> DataFrame:
-    """``(token, neighbor)`` for every directly adjacent pair of a line, both ways.
-
-    With ``keep_pattern`` both tokens must wholly match it; any other token
-    (empty ones included) still occupies its position and so breaks adjacency.
-    With ``lone`` a one-token line adds ``(token, null)`` so that a token that
-    never has a neighbour still appears.
-    """
-    arr = lines.select(tokens.alias("_t"))
-    fwd = _zip_next(F.col("_t"))
-    m = F.greatest(F.size("_t") - 1, F.lit(0))
-    bwd = F.arrays_zip(F.slice("_t", 2, m).alias("left"), F.slice("_t", 1, m).alias("right"))
-    both = F.concat(fwd, bwd)
-    if lone:
-        single = F.array(F.struct(F.element_at("_t", 1).alias("left"), F.lit(None).cast("string").alias("right")))
-        both = F.when(F.size("_t") == 1, single).otherwise(both)
-    out = arr.select(F.inline_outer(both)).toDF("token", "neighbor").where(F.col("token").isNotNull())
-    if keep_pattern is not None:
-        out = out.where(full_match(F.col("token"), keep_pattern) & full_match(F.col("neighbor"), keep_pattern))
-    return out
-
-
 def chained_pairs(
     lines: DataFrame,
     seq: Column,
@@ -176,11 +154,15 @@ def number_context_pairs(lines: DataFrame, number: str = "[0-9]+", word: str = "
 def neighbor_counts(lines: DataFrame, tokens: Column, keep_pattern: str | None = None, lone: bool = False) -> DataFrame:
     """``(token, neighbor, cnt)``: how often ``neighbor`` stood directly next to ``token`` in a line.
 
-    Same rules as ``neighbors``, counted as unordered pairs first: each
-    adjacent pair is keyed by ``(least, greatest)`` and aggregated once, and
-    only the aggregated rows are mirrored into both directions (a token next
-    to itself adds two).  The shuffle carries half the rows it would if both
-    directions were generated before counting.
+    Both directions count, and a token next to itself adds two.  With
+    ``keep_pattern`` both tokens must wholly match it; any other token (empty
+    ones included) still occupies its position and so breaks adjacency.  With
+    ``lone`` a one-token line adds ``(token, null)`` so that a token that never
+    has a neighbour still appears.
+
+    Adjacent pairs are counted unordered first, keyed by ``(least, greatest)``,
+    and only the aggregated rows are mirrored into both directions, so the
+    shuffle carries half the rows that generating both directions up front would.
     """
     arr = lines.select(tokens.alias("_t"))
     pairs = _zip_next(F.col("_t"))
@@ -190,13 +172,19 @@ def neighbor_counts(lines: DataFrame, tokens: Column, keep_pattern: str | None =
     flat = arr.select(F.inline_outer(pairs)).where(F.col("left").isNotNull())
     if keep_pattern is not None:
         flat = flat.where(full_match(F.col("left"), keep_pattern) & full_match(F.col("right"), keep_pattern))
-    lo = F.when(F.col("right").isNull(), F.col("left")).otherwise(F.least("left", "right"))
-    hi = F.when(F.col("right").isNull(), F.lit(None).cast("string")).otherwise(F.greatest("left", "right"))
+    lone_row = F.col("right").isNull()
+    lo = F.when(lone_row, F.col("left")).otherwise(F.least("left", "right"))
+    hi = F.when(lone_row, F.lit(None).cast("string")).otherwise(F.greatest("left", "right"))
     undirected = flat.groupBy(lo.alias("_a"), hi.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
-    both = F.when(F.col("_b").isNull(), F.array(F.struct(F.col("_a").alias("token"), F.col("_b").alias("neighbor"), F.col("_c").alias("cnt"))))\
-        .when(F.col("_a") == F.col("_b"), F.array(F.struct(F.col("_a").alias("token"), F.col("_b").alias("neighbor"), (F.col("_c") * 2).alias("cnt"))))\
-        .otherwise(F.array(
-            F.struct(F.col("_a").alias("token"), F.col("_b").alias("neighbor"), F.col("_c").alias("cnt")),
-            F.struct(F.col("_b").alias("token"), F.col("_a").alias("neighbor"), F.col("_c").alias("cnt")),
-        ))
-    return undirected.select(F.inline(both))
+
+    def row(token: str, neighbor: str, times: int = 1) -> Column:
+        return F.struct(
+            F.col(token).alias("token"), F.col(neighbor).alias("neighbor"), (F.col("_c") * times).alias("cnt")
+        )
+
+    mirrored = (
+        F.when(F.col("_b").isNull(), F.array(row("_a", "_b")))
+        .when(F.col("_a") == F.col("_b"), F.array(row("_a", "_b", 2)))
+        .otherwise(F.array(row("_a", "_b"), row("_b", "_a")))
+    )
+    return undirected.select(F.inline(mirrored))
