@@ -318,24 +318,19 @@ def _chained_sql(split: str, pattern: str | None, first: str | None, drop_empty_
 RAW_WORD_PAIRS_SQL = _chained_sql(q.RAW, None, None, True)
 
 
-def bounded_token_pair_counts(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """Each bounded token with the previous bounded token of its file (first with '')."""
+def bounded_token_pairs(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Counts of ``previous:token`` over bounded tokens chained within a file (the first with '')."""
     kept = tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED)
     pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span)
     return fq.count_by(pairs.select(_pair_key(":").alias("pair")), "pair")
 
 
-def bounded_token_pairs(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """Counts of ``previous:token`` over bounded tokens chained within a file."""
-    return bounded_token_pair_counts(lines, block_span)
-
-
 BOUNDED_TOKEN_PAIRS_SQL = _chained_sql(q.ALNUM, q.BOUNDED, "", False)
 
 
 def top_chained_pairs(lines: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent chained bounded-token pairs, ties by pair."""
-    return fq.top_k(bounded_token_pair_counts(lines), n, "pair")
+    return fq.top_k(bounded_token_pairs(lines), n, "pair")
 
 
 TOP_CHAINED_PAIRS_SQL = f"SELECT * FROM ({BOUNDED_TOKEN_PAIRS_SQL}) ORDER BY cnt DESC, pair LIMIT 100"
