@@ -96,15 +96,27 @@ def tokens_of(line: Column, tokenizer: str) -> Column:
     return TOKENIZERS[tokenizer](line)
 
 
+# Characters that make up a token for each tokenizer (the complement of its delimiter).
+TOKEN_CHAR = {
+    "raw": "[^ ]",
+    "space": "[^ ]",
+    "alnum": "[a-z0-9]",
+    "nonword": r"\w",
+    "whitespace": r"\S",
+}
+
+
 def kept_tokens(line: Column, tokenizer: str, pattern: str) -> Column:
-    """Tokens of one class only, for plans where empty tokens never matter.
+    """The tokens of one class, in order, as an array; one regular-expression pass.
 
-    Java's split rule only decides which *empty* tokens exist, and an empty
-    token never matches a class pattern, so the plain split is exact here and
-    saves two regular-expression passes per line.
+    A token is a maximal run of token characters, so a token of the class is a
+    match of ``pattern`` with no token character directly before or after it.
+    Empty tokens never match a class, so this equals filtering the full
+    tokenizer's output.
     """
     text = line if tokenizer == "raw" else F.lower(line)
-    return F.filter(F.split(text, SPLIT_PATTERN[tokenizer], -1), lambda t: full_match(t, pattern))
+    edge = TOKEN_CHAR[tokenizer]
+    return F.regexp_extract_all(text, F.lit("(?<!" + edge + ")(?:" + pattern + ")(?!" + edge + ")"), 0)
 
 
 def split_keeping_leading(line: Column, tokenizer: str) -> Column:

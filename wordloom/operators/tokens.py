@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.tokenize import SPLIT_PATTERN, full_match, tokens_of
+from wordloom.functions.tokenize import kept_tokens, tokens_of
 
 
 def token_table(lines: DataFrame, tokenizer: str, keep=("line_id",)) -> DataFrame:
@@ -22,9 +22,8 @@ def token_table(lines: DataFrame, tokenizer: str, keep=("line_id",)) -> DataFram
 def class_tokens(lines: DataFrame, tokenizer: str, pattern: str, keep=()) -> DataFrame:
     """``(*keep, token)``: the tokens that wholly match ``pattern``.
 
-    Empty tokens never match a class, so the plain split is exact here and the
-    trailing-delimiter handling of the full tokenizer is skipped.
+    One regular-expression pass per line extracts exactly the class tokens
+    (see ``kept_tokens``); empty tokens never match a class, so the full
+    tokenizer's trailing-delimiter handling is not needed here.
     """
-    text = F.col("line") if tokenizer == "raw" else F.lower(F.col("line"))
-    exploded = lines.select(*keep, F.explode(F.split(text, SPLIT_PATTERN[tokenizer], -1)).alias("token"))
-    return exploded.where(full_match(F.col("token"), pattern))
+    return lines.select(*keep, F.explode(kept_tokens(F.col("line"), tokenizer, pattern)).alias("token"))
