@@ -18,7 +18,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, root: str):
@@ -57,12 +56,8 @@ class KeyedCounts:
         self.cnt_type = cnt_type
         self.batches_column = batches_column
 
-    def _schema(self) -> T.StructType:
-        return T.StructType([
-            T.StructField(self.key, T.StringType()),
-            T.StructField("cnt", T._parse_datatype_string(self.cnt_type)),
-            T.StructField(self.batches_column, T.LongType()),
-        ])
+    def _schema(self) -> str:
+        return f"{self.key} string, cnt {self.cnt_type}, {self.batches_column} bigint"
 
     def _current(self) -> tuple[int, str | None]:
         done = _versions(self.spark, self.root)
