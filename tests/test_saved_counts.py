@@ -69,3 +69,21 @@ def test_upsert_ignores_an_abandoned_version(spark, scratch):
     assert table.upsert(more) == 2
     assert sorted(tuple(r) for r in table.read().collect()) == [("x", 3, 2), ("y", 1, 1)]
     assert os.path.isdir(root + "/v=2.stale")
+
+
+def test_rank_job_quarantines_and_replaces(spark, scratch):
+    rows = [(1, 7, "word-count", "p0", "b\t5"), (2, 7, "word-count", "p0", "bad line"), (3, 7, "word-count", "p0", "c\t9")]
+    df = _lines(spark, rows)
+    first = scq.rank_saved_counts_job(df, scratch + "/a", run_id=7)
+    assert [tuple(r) for r in first.collect()] == [(9, "c"), (5, "b")]
+    rejects = spark.read.parquet(scratch + "/a/rejects").collect()
+    assert [(r.line_id, r.reason) for r in rejects] == [(2, "no_tab")]
+    again = scq.rank_saved_counts_job(df, scratch + "/b", run_id=7, n=1)
+    assert [tuple(r) for r in again.collect()] == [(9, "c")]
+
+
+def test_cli_arguments():
+    from wordloom.cli import parse
+
+    args = parse(["corpus-report", "/t", "AA", "AB", "/out"])
+    assert (args.folders, args.output) == (["AA", "AB"], "/out")

@@ -320,3 +320,7 @@ def threshold_suite_by_folder_prefix_job(spark: SparkSession, tables_dir: str) -
 
 def top_neighbors(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return tq.top_neighbors(corpus_lines(spark, tables_dir), n)
+
+
+def rank_saved_counts_job(spark: SparkSession, tables_dir: str, run_id=None, n: int = 100) -> DataFrame:
+    return scq.rank_saved_counts_job(count_outputs(spark, tables_dir), fresh_dir(spark, "ranked_counts"), run_id, n)
