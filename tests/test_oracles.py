@@ -64,6 +64,7 @@ CASES = {
     "bounded_neighbor_counts": tq.BOUNDED_NEIGHBOR_COUNTS_SQL,
     "raw_count_suite_job": jobs.RAW_COUNT_SUITE_JOB_SQL,
     "top_neighbors": tq.TOP_NEIGHBORS_SQL,
+    "chained_pair_document_frequency": tq.CHAINED_PAIR_DOCUMENT_FREQUENCY_SQL,
 }
 
 

@@ -324,3 +324,7 @@ def top_neighbors(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
 
 def rank_saved_counts_job(spark: SparkSession, tables_dir: str, run_id=None, n: int = 100) -> DataFrame:
     return scq.rank_saved_counts_job(count_outputs(spark, tables_dir), fresh_dir(spark, "ranked_counts"), run_id, n)
+
+
+def chained_pair_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tq.chained_pair_document_frequency(corpus_lines(spark, tables_dir))

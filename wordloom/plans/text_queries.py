@@ -439,3 +439,20 @@ TOP_NEIGHBORS_SQL = (
     f"SELECT token, neighbor, cnt FROM (SELECT *, row_number() OVER (PARTITION BY token ORDER BY cnt DESC, neighbor) "
     f"AS rk FROM ({BOUNDED_NEIGHBOR_COUNTS_SQL})) WHERE rk <= 10"
 )
+
+
+def chained_pair_document_frequency(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """``(pair, n_files, cnt)``: per chained bounded pair, the files it occurs in and its total count."""
+    kept = tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED)
+    pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span)
+    per_file = fq.count_by(pairs.select("path", _pair_key(":").alias("pair")), "pair", "path")
+    return per_file.groupBy("pair").agg(F.count(F.lit(1)).alias("n_files"), F.sum("cnt").alias("cnt"))
+
+
+CHAINED_PAIR_DOCUMENT_FREQUENCY_SQL = (
+    f"SELECT coalesce(prev, '') || ':' || tok AS pair, count(DISTINCT path) AS n_files, count(*) AS cnt FROM ("
+    f"SELECT path, tok, lag(tok) OVER (PARTITION BY path ORDER BY line_id, pos) AS prev FROM ("
+    f"SELECT * FROM (SELECT path, line_id, unnest(t) AS tok, generate_subscripts(t, 1) AS pos "
+    f"FROM (SELECT path, line_id, {q.ALNUM} AS t FROM corpus_lines)) "
+    f"WHERE regexp_full_match(tok, {q.BOUNDED}))) GROUP BY pair"
+)
