@@ -139,3 +139,11 @@ def test_reading_several_paths(spark, scratch):
     assert sorted(r.value for r in both.collect()) == sorted(["one\r", "two"] * 3)
     sources = read_lines_with_source(spark, scratch + "/b").collect()
     assert all("/b/" in r.file_path for r in sources) and len(sources) == 2
+
+
+def test_numbered_lines_under_an_awkward_root(spark, scratch):
+    df, _ = make_lines(spark, [("AA/f+1", "one\n\ntwo"), ("AB/g h", "x")])
+    root = scratch + "/odd root+1"
+    back = corpus.corpus_text_load(df, root)
+    got = sorted(tuple(r) for r in back.collect())
+    assert got == [("AA/f+1", 1, "one"), ("AA/f+1", 2, ""), ("AA/f+1", 3, "two"), ("AB/g h", 1, "x")]

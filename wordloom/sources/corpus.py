@@ -97,7 +97,8 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     raw = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
         .select(
-            F.url_decode(F.col("_metadata.file_path")).alias("_file"),
+            # The path is URL-encoded; a literal '+' must survive the decoding.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("line"),
@@ -117,7 +118,8 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quote(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() else c for c in text)
+    """``text`` as a literal inside a Java regular expression."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
 CORPUS_TEXT_LOAD_SQL = (
