@@ -1,4 +1,4 @@
-"""Plain-Python statement of the text rules, used as a brute-force reference."""
+"""Plain-Python statement of the text rules, used as a brute-force model in the tests."""
 
 import re
 from collections import Counter

@@ -15,6 +15,7 @@ def _lines(spark, rows):
 
 
 def test_reject_reasons(spark):
+    # Made-up saved count lines, most of them deliberately malformed.
     cases = {
         "ok\t12": None, "\t5": None, "a:b\t0007": None, "x\t9223372036854775807": None,
         "x\t00000000000000000000009": None, "no tab": "no_tab", "": "no_tab", "a\tb\t1": "extra_tab",
@@ -29,6 +30,7 @@ def test_reject_reasons(spark):
 
 
 def test_rank_uses_greatest_key_and_resent_lines(spark):
+    # Made-up lines of two runs: ties, a re-sent line and a malformed count.
     rows = [(1, 7, "word-count", "part-r-00000", "b\t5"), (2, 7, "word-count", "part-r-00000", "a\t5"),
             (3, 7, "word-count", "part-r-00000", "c\t9"), (4, 7, "word-count", "part-r-00000", "c\t9"),
             (5, 7, "word-count", "part-r-00001", "zz\tbad"), (6, 8, "word-count", "part-r-00000", "q\t99")]
@@ -39,6 +41,7 @@ def test_rank_uses_greatest_key_and_resent_lines(spark):
 
 
 def test_merge_is_idempotent_and_counts_resent_once(spark, scratch):
+    # Made-up lines: a re-sent line, two jobs and a count beyond 64 bits.
     rows = [(1, 1, "word-count", "p0", "a\t2"), (2, 1, "word-count", "p0", "a\t2"), (3, 1, "word-count", "p0", "b\t1"),
             (4, 2, "word-count", "p0", "a\t3"), (5, 2, "word-pairs", "p0", "a:b\t4"),
             (6, 3, "word-count", "p1", "a\t18446744073709551615")]
@@ -72,6 +75,7 @@ def test_upsert_ignores_an_abandoned_version(spark, scratch):
 
 
 def test_rank_job_quarantines_and_replaces(spark, scratch):
+    # Made-up lines of one run, one of them malformed.
     rows = [(1, 7, "word-count", "p0", "b\t5"), (2, 7, "word-count", "p0", "bad line"), (3, 7, "word-count", "p0", "c\t9")]
     df = _lines(spark, rows)
     first = scq.rank_saved_counts_job(df, scratch + "/a", run_id=7)
