@@ -69,12 +69,10 @@ def merged_counts(count_outputs: DataFrame, job: str = "word-count", runs=None)
     chosen = count_outputs.where(F.col("job") == job)
     if runs is not None:
         chosen = chosen.where(F.col("run_id").isin(list(runs)))
-    # A valid line is its key and count, so re-sent lines are duplicates of
-    # (key, run, part file, count).  Hash-partitioning by key once serves both
-    # the de-duplication and the per-key total: a key has at most one line per
-    # run and part file (plus re-sends), so no partition holds a hot key.
-    entries = valid_entries(chosen).repartition("key")
-    unique = entries.dropDuplicates(["key", "run_id", "part_file", "cnt"])
+    # Re-sent lines are removed first, spread by the line itself, so a key that
+    # appears in many runs is never gathered un-reduced; the per-key totals then
+    # aggregate partially before their shuffle.
+    unique = valid_entries(chosen.dropDuplicates(["run_id", "part_file", "line"]))
     return unique.groupBy("key").agg(
         F.sum(F.col("cnt").cast("decimal(38,0)")).alias("cnt"),
         F.count_distinct("run_id").alias("n_runs"),
