@@ -28,11 +28,16 @@ def bucket(key: Column, row: Column, width: int) -> Column:
     return F.pmod(F.xxhash64(key, row), F.lit(width)).cast("int")
 
 
-def count_min_sketch(keys: DataFrame, key: str, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH) -> Column:
-    """Scalar column: ``array<array<bigint>>``, the sketch of ``key`` over the rows of ``keys``."""
+def _cells(keys: DataFrame, key: str, width: int, depth: int) -> DataFrame:
+    """``(_r, _b, _c)``: the non-zero counters of the sketch."""
     rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_r")
     cells = keys.select(F.col(key).alias("_k"), rows).select("_r", bucket(F.col("_k"), F.col("_r"), width).alias("_b"))
-    counts = cells.groupBy("_r", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    return cells.groupBy("_r", "_b").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def count_min_sketch(keys: DataFrame, key: str, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH) -> Column:
+    """Scalar column: ``array<array<bigint>>``, the sketch of ``key`` over the rows of ``keys``."""
+    counts = _cells(keys, key, width, depth)
     # Every counter, zero included, so that each row folds into a dense array.
     grid = keys.sparkSession.range(depth * width).select(
         (F.col("id") / width).cast("int").alias("_r"), (F.col("id") % width).cast("int").alias("_b"),
@@ -52,6 +57,10 @@ def estimate(sketch: Column, key: Column, width: int = DEFAULT_WIDTH, depth: int
     return F.coalesce(F.least(*cells), F.lit(0).cast("long"))
 
 
-def item_count(keys: DataFrame) -> Column:
-    """N, the number of items a sketch of ``keys`` counts, as a scalar column."""
-    return keys.select(F.count(F.lit(1))).scalar()
+def item_count(keys: DataFrame, key: str, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH) -> Column:
+    """N, the number of items a sketch of ``keys`` counts (the sum of its first row), as a scalar column.
+
+    Built from the same counter aggregate as ``count_min_sketch``, so a plan
+    using both reads the input once for them.
+    """
+    return _cells(keys, key, width, depth).where(F.col("_r") == 0).select(F.sum("_c")).scalar()

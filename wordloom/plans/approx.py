@@ -39,7 +39,7 @@ def _heavy_candidates(lines: DataFrame, threshold_share: float | None, min_count
     words = _words(lines)
     sketch = sk.count_min_sketch(words, "token")
     est = sk.estimate(sketch, F.col("token"))
-    floor = F.lit(min_count) if min_count is not None else sk.item_count(words) * F.lit(threshold_share)
+    floor = F.lit(min_count) if min_count is not None else sk.item_count(words, "token") * F.lit(threshold_share)
     heavy = words.where(est >= floor).select("token").distinct()
     return heavy.select("token", sk.estimate(sketch, F.col("token")).alias("cnt_est"))
 
