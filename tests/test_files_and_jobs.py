@@ -139,6 +139,8 @@ def test_reading_several_paths(spark, scratch):
     assert sorted(r.value for r in both.collect()) == sorted(["one\r", "two"] * 3)
     sources = read_lines_with_source(spark, scratch + "/b").collect()
     assert all("/b/" in r.file_path for r in sources) and len(sources) == 2
+    write_lines(df.coalesce(1), F.col("line"), scratch + "/parent/AA")
+    assert read_lines(spark, scratch + "/parent", recursive=True).count() == 2
 
 
 def test_numbered_lines_under_an_awkward_root(spark, scratch):

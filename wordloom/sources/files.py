@@ -22,19 +22,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_lines(spark: SparkSession, paths) -> DataFrame:
+def read_lines(spark: SparkSession, paths, recursive: bool = False) -> DataFrame:
     """``(value)``: one row per line of the given files or folders, in any order.
 
     Several paths are read as one input (a path listed twice is read twice).
+    A folder holding only sub-folders gives no rows unless ``recursive``.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.option("lineSep", "\n").text(list(paths))
+    reader = spark.read.option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.text(list(paths))
 
 
-def read_lines_with_source(spark: SparkSession, paths) -> DataFrame:
+def read_lines_with_source(spark: SparkSession, paths, recursive: bool = False) -> DataFrame:
     """``(file_path, line)``: every line with the file it came from."""
-    return read_lines(spark, paths).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    lines = read_lines(spark, paths, recursive)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def write_lines(df: DataFrame, line: Column, path: str, mode: str = ERROR_IF_EXISTS) -> None:
