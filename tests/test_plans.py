@@ -66,3 +66,12 @@ def test_tokenizer_runs_once_per_branch(spark):
     df, _ = make_lines(spark, [("AA/x", "a b")])
     plan = df.transform(tq.raw_word_count)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 1
+
+
+def test_prefix_series_shuffle_once_by_key(spark, sf01):
+    raw = spark.read.parquet(sf01 + "/corpus_lines.parquet")
+    plan = _plan(fqy.top_words_by_folder_prefix(raw))
+    hashed = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(hashed) == 2
+    assert any("token" in line for line in hashed) and any("n_folders" in line for line in hashed)
+    assert "WindowGroupLimit" in plan
