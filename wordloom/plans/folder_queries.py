@@ -6,10 +6,10 @@ corpus once per folder set, these plans aggregate once by key, keeping for
 each key the vector of its counts over the first ``k`` folders for every
 ``k`` (the sum over rows whose folder is among the first ``k``): one
 shuffle, pre-aggregated map-side, whose buffer is ``K`` numbers per key.
-Expanding a key to its ``K`` prefix
-rows then happens inside the task after that shuffle, and what follows is a
-filter (thresholds), a per-group top-n with a partial limit before its small
-shuffle, or an aggregate over at most ``K`` groups.
+Expanding a key to its ``K`` prefix rows then happens inside the task after
+that shuffle, and what follows is a filter (thresholds), a per-group top-n
+with a partial limit before its small shuffle, or an aggregate over at most
+``K`` groups.
 """
 
 from __future__ import annotations
