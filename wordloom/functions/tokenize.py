@@ -119,6 +119,20 @@ def kept_tokens(line: Column, tokenizer: str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit("(?<!" + edge + ")(?:" + pattern + ")(?!" + edge + ")"), 0)
 
 
+def kept_ends(line: Column, tokenizer: str, pattern: str) -> tuple[Column, Column]:
+    """First and last token of a class in a line (null when it has none), without listing them all.
+
+    The first is the leftmost boundary-anchored match; the last is found by a
+    greedy prefix that leaves the rightmost match for the group.
+    """
+    text = line if tokenizer == "raw" else F.lower(line)
+    edge = TOKEN_CHAR[tokenizer]
+    one = "(?<!" + edge + ")(?:" + pattern + ")(?!" + edge + ")"
+    first = F.nullif(F.regexp_extract(text, one, 0), F.lit(""))
+    last = F.nullif(F.regexp_extract(text, "(?s).*(" + one + ")", 1), F.lit(""))
+    return first, last
+
+
 def split_keeping_leading(line: Column, tokenizer: str) -> Column:
     """The tokenizer without its all-delimiter rule: trailing delimiters stripped, then split.
 

@@ -318,10 +318,16 @@ def _chained_sql(split: str, pattern: str | None, first: str | None, drop_empty_
 RAW_WORD_PAIRS_SQL = _chained_sql(q.RAW, None, None, True)
 
 
+def _bounded_chain():
+    """The kept bounded tokens of a line, and its first and last kept token: ``(seq, ends)``."""
+    line = F.col("line")
+    return tk.kept_tokens(line, "alnum", tk.BOUNDED), tk.kept_ends(line, "alnum", tk.BOUNDED)
+
+
 def bounded_token_pairs(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
     """Counts of ``previous:token`` over bounded tokens chained within a file (the first with '')."""
-    kept = tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED)
-    pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span)
+    seq, ends = _bounded_chain()
+    pairs = pr.chained_pairs(lines, seq, first_partner="", block_span=block_span, ends=ends)
     return fq.count_by(pairs.select(_pair_key(":").alias("pair")), "pair")
 
 
@@ -340,7 +346,8 @@ def chained_word_pairs(lines: DataFrame, with_folder_col: bool = False,
                        block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
     """``([folder,] pair)``: each word with the previous word of its file (non-word-run split)."""
     kept = tk.kept_tokens(F.col("line"), "nonword", tk.WORD)
-    pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span)
+    ends = tk.kept_ends(F.col("line"), "nonword", tk.WORD)
+    pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span, ends=ends)
     by = [folder_of(F.col("path")).alias("folder")] if with_folder_col else []
     return pairs.select(*by, _pair_key(":").alias("pair"))
 
@@ -443,8 +450,8 @@ TOP_NEIGHBORS_SQL = (
 
 def chained_pair_document_frequency(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
     """``(pair, n_files, cnt)``: per chained bounded pair, the files it occurs in and its total count."""
-    kept = tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED)
-    pairs = pr.chained_pairs(lines, kept, first_partner="", block_span=block_span)
+    seq, ends = _bounded_chain()
+    pairs = pr.chained_pairs(lines, seq, first_partner="", block_span=block_span, ends=ends)
     per_file = fq.count_by(pairs.select("path", _pair_key(":").alias("pair")), "pair", "path")
     return per_file.groupBy("pair").agg(F.count(F.lit(1)).alias("n_files"), F.sum("cnt").alias("cnt"))
 

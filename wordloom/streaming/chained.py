@@ -38,7 +38,8 @@ def _sink(out_dir: str):
         table = KeyedCounts(spark, f"{out_dir}/counts", key="pair", batches_column="n_batches")
         carry = _previous_state(spark, state_dir, batch_id)
         kept = tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED)
-        pairs = pr.chained_pairs(batch, kept, first_partner="", carry_in=carry)
+        ends = tk.kept_ends(F.col("line"), "alnum", tk.BOUNDED)
+        pairs = pr.chained_pairs(batch, kept, first_partner="", carry_in=carry, ends=ends)
         counts = fq.count_by(pairs.select(F.concat_ws(":", "left", "right").alias("pair")), "pair")
         table.upsert(counts.select(F.lit(str(batch_id)).alias("batch"), "pair", "cnt"))
         lasts = pr.last_elements(batch, kept)
