@@ -137,3 +137,19 @@ def test_threshold_applies_to_totals(spark):
     docs = [("AA/x", " ".join(["often"] * 600)), ("AB/y", " ".join(["often"] * 600))]
     df, _ = make_lines(spark, docs)
     assert as_dict(tq.frequent_words(df.repartition(2, "path"), 1000), "token") == {"often": 1200}
+
+
+@pytest.mark.parametrize("kind,pattern", [("raw", None), ("alnum", m.BOUNDED), ("nonword", m.WORD),
+                                          ("whitespace", m.WORD), ("space", m.WORD)])
+def test_line_ends_match_the_tokenizers(corpus, kind, pattern):
+    from wordloom.functions import tokenize as tk
+
+    df, rows = corpus
+    if pattern is None:
+        first, last = tk.raw_ends(F.col("line"))
+    else:
+        first, last = tk.kept_ends(F.col("line"), kind, pattern.pattern)
+    got = {r.line_id: (r.a, r.b) for r in df.select("line_id", first.alias("a"), last.alias("b")).collect()}
+    for line_id, _, line in rows:
+        toks = [t for t in m.tokens(line, kind) if pattern is None or m.is_(pattern, t)]
+        assert got[line_id] == ((toks[0], toks[-1]) if toks else (None, None))
