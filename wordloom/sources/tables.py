@@ -1,10 +1,7 @@
 """Loading the Parquet tables a job reads, and the shared working folder.
 
-``load_table`` reads ``<root>/<name>.parquet``.  Text tokenizing is CPU-bound,
-so when a scan yields fewer input partitions than the cluster has cores (a
-small file stored as one row group) the rows are spread round-robin; a large
-input already has many more splits than cores and is left as it is, so no
-big table is ever shuffled just to be read.
+``load_table`` reads ``<root>/<name>.parquet`` with the scan's own splits; no row is
+moved just to be read.
 """
 
 from __future__ import annotations
@@ -15,14 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def load_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<root>/<name>.parquet``."""
-    df = spark.read.parquet(os.path.join(root, name + ".parquet"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(os.path.join(root, name + ".parquet"))
 
 
 def shared_dir(spark: SparkSession) -> str:
