@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import line_classifier, pii, quality_rules, sharding, tokenizer
+from wordloom.llm import jaccard_join, line_classifier, pii, quality_rules, sharding, tokenizer
 from wordloom.sources.tables import load_table
 
 SURROGATE_KEY = "wordloom"
@@ -68,3 +68,8 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of shingles and the group of similar documents it belongs to."""
+    return jaccard_join.similar_documents(load_table(spark, root, "documents"))

@@ -14,6 +14,7 @@ import base64
 import hashlib
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,7 +29,7 @@ SPLIT_PATTERN = (
 )
 WIDE_SPACE = re.compile(r"\s ")
 #: Encoded parts of texts that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Texts handled at a time, which bounds a worker's memory.
 TEXTS_AT_ONCE = 256
 
@@ -93,7 +94,7 @@ class ByteTokenizer:
         self.whole = {t: i for i, t in enumerate(tokens)}
         self.split = regex.compile(pattern).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=build_model(tokens))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         cut = []
@@ -110,16 +111,16 @@ class ByteTokenizer:
         parts = {part: self.split(part) for part in new}
         ids = self._encode_tokens(set(chain.from_iterable(parts.values())))
         for part, tokens in parts.items():
-            self.known[part] = ids[tokens[0]] if len(tokens) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, tokens)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, tokens))) for tokens in cut]
+            self.known[part] = b"".join(map(ids.__getitem__, tokens))
+        return [array("I", b"".join(map(self.known.__getitem__, tokens))).tolist() for tokens in cut]
 
-    def _encode_tokens(self, tokens: set[str]) -> dict[str, tuple[int, ...]]:
+    def _encode_tokens(self, tokens: set[str]) -> dict[str, bytes]:
         """Ids of pre-tokens; one that is a vocabulary entry needs no merging."""
         data = {t: t.encode("utf-8") for t in tokens}
-        ids = {t: (self.whole[d],) for t, d in data.items() if d in self.whole}
+        ids = {t: array("I", [self.whole[d]]).tobytes() for t, d in data.items() if d in self.whole}
         rest = [t for t in tokens if t not in ids]
         merged = self.model.encode([as_letters(data[t]) for t in rest], num_threads=1)
-        return ids | {t: tuple(x) for t, x in zip(rest, merged, strict=True)}
+        return ids | {t: array("I", x).tobytes() for t, x in zip(rest, merged, strict=True)}
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
