@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import jaccard_join, line_classifier, pii, quality_rules, sharding, tokenizer
+from wordloom.llm import jaccard_join, line_classifier, mixing, pii, quality_rules, sharding, tokenizer
 from wordloom.sources.tables import load_table
 
 SURROGATE_KEY = "wordloom"
@@ -73,3 +73,27 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of shingles and the group of similar documents it belongs to."""
     return jaccard_join.similar_documents(load_table(spark, root, "documents"))
+
+
+# Domains of the sources; any other source belongs to the web.
+DOMAINS = {"reference": ["src1", "src2", "src3"], "books": ["src4", "src5", "src6", "src7"]}
+WEIGHTS = {
+    ("web",): 0.6,
+    ("books",): 0.25,
+    ("reference",): 0.15,
+    **{(domain, lang): w for domain in ("web", "books", "reference")
+       for lang, w in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))},
+}
+
+
+def mixture_levels() -> dict[str, Column]:
+    domain = F.lit("web")
+    for name, sources in DOMAINS.items():
+        domain = F.when(F.col("source").isin(sources), name).otherwise(domain)
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents, with repetitions, that bring domains and languages to their weights."""
+    docs = load_table(spark, root, "documents").select("doc_id", "lang", "source", "text")
+    return mixing.mix_sources(docs, mixture_levels(), WEIGHTS).drop("text")
