@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import jaccard_join, line_classifier, mixing, pii, quality_rules, sharding, tokenizer
+from wordloom.llm import jaccard_join, line_classifier, mixing, pii, quality_rules, repeats, sharding, tokenizer
 from wordloom.sources.tables import load_table
 
 SURROGATE_KEY = "wordloom"
@@ -97,3 +97,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents, with repetitions, that bring domains and languages to their weights."""
     docs = load_table(spark, root, "documents").select("doc_id", "lang", "source", "text")
     return mixing.mix_sources(docs, mixture_levels(), WEIGHTS).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words left after passages of earlier documents are removed."""
+    return repeats.remove_repeats(load_table(spark, root, "documents"))
