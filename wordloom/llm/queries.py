@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import jaccard_join, line_classifier, mixing, pii, quality_rules, repeats, sharding, tokenizer
+from wordloom.llm import jaccard_join, line_classifier, mixing, pii, quality_rules, repeats, sharding, tokenizer, vector_search
 from wordloom.sources.tables import load_table
 
 SURROGATE_KEY = "wordloom"
@@ -102,3 +102,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words left after passages of earlier documents are removed."""
     return repeats.remove_repeats(load_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return vector_search.nearest(load_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
