@@ -31,8 +31,8 @@ from wordloom.sources.tables import fresh_dir
 
 WORDS = 5
 PERCENT = 80
-MEETINGS = 3
-CROWD = 1024
+MEETINGS = 6
+CROWD = 4096
 CELLS = 1 << 17
 #: Cost of verifying a candidate, in postings looked at.
 VERIFY = 50
