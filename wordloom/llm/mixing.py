@@ -84,25 +84,25 @@ def mix_sources(
     given = budgets(supply, weights, sum(supply.values()) if total is None else total, epochs)
     plan = [(*leaf, *(int(x) for x in (divmod(given[leaf], n) if n else (1, 0)))) for leaf, n in supply.items()]
     schema = ", ".join(f"{name} string" for name in names)
-    plan = F.broadcast(spark.createDataFrame(plan, schema + ", full long, rest long"))
+    plan = F.broadcast(spark.createDataFrame(plan, schema + ", _full long, _rest long"))
 
     # The last epoch's documents in the order of a 62-bit hash; those up to ``cut`` are taken.
-    place = lambda c: F.shiftrightunsigned(F.xxhash64(c, F.lit(seed), "full"), 2)
-    last = sizes.join(plan, names).filter("rest > 0").withColumn("at", place(F.col("doc")))
+    place = lambda c: F.shiftrightunsigned(F.xxhash64(c, F.lit(seed), "_full"), 2)
+    last = sizes.join(plan, names).filter("_rest > 0").withColumn("at", place(F.col("doc")))
     last = last.withColumn("bucket", F.shiftright("at", 52))
     before = Window.partitionBy(*names).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = last.groupBy(*names, "rest", "bucket").agg(F.sum("n").alias("n"))
+    sums = last.groupBy(*names, "_rest", "bucket").agg(F.sum("n").alias("n"))
     sums = sums.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    edge = sums.filter("before <= rest and before + n > rest").select(*names, "bucket", "before")
+    edge = sums.filter("before <= _rest and before + n > _rest").select(*names, "bucket", "before")
     within = Window.partitionBy(*names, "bucket").orderBy("at")
     inside = last.join(edge, [*names, "bucket"]).withColumn("sum", F.col("before") + F.sum("n").over(within))
     cuts = inside.groupBy(*names).agg(
-        F.coalesce(F.max(F.when(F.col("sum") <= F.col("rest"), F.col("at"))), F.min("bucket") * (1 << 52) - 1).alias("cut")
+        F.coalesce(F.max(F.when(F.col("sum") <= F.col("_rest"), F.col("at"))), F.min("bucket") * (1 << 52) - 1).alias("_cut")
     )
-    cuts = F.broadcast(spark.createDataFrame(cuts.collect(), schema + ", cut long"))
+    cuts = F.broadcast(spark.createDataFrame(cuts.collect(), schema + ", _cut long"))
 
     kept = placed.join(plan, names).join(cuts, names, "left")
-    copies = F.col("full") + F.coalesce(place(F.col(doc_id)) <= F.col("cut"), F.lit(False)).cast("int")
+    copies = F.col("_full") + F.coalesce(place(F.col(doc_id)) <= F.col("_cut"), F.lit(False)).cast("int")
     kept = kept.withColumn("_copies", copies).filter("_copies > 0").withColumn("n_tokens", tokens)
     kept = kept.withColumn("epoch", F.explode(F.sequence(F.lit(0), (F.col("_copies") - 1).cast("int"))))
-    return kept.drop(*names, "full", "rest", "cut", "_copies")
+    return kept.drop(*names, "_full", "_rest", "_cut", "_copies")
