@@ -37,7 +37,7 @@ def test_top_words(lines, exact):
     n = sum(exact.values())
     got = dict(approx.approx_top_words(lines, 100).collect())
     cn = sorted(exact.values(), reverse=True)[99]
-    assert len(got) <= 100
+    assert len(got) == min(100, len(exact))
     assert all(abs(v - exact[k]) <= 0.001 * n for k, v in got.items())
     assert all(k in got for k, v in exact.items() if v > cn + 0.002 * n)
     assert all(exact[k] >= cn - 0.002 * n for k in got)

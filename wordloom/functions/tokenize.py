@@ -37,11 +37,20 @@ def full_match(col: Column, pattern: str) -> Column:
     return col.rlike(r"\A(?:" + pattern + r")\z")
 
 
+def closing_run(delimiter: str) -> str:
+    """The pattern of the delimiters that end a text.
+
+    A run is tried only from its start and never again in part, so long runs inside
+    a line cost no more than their length and no stack.
+    """
+    one = delimiter.rstrip("+")
+    return f"(?<!{one}){one}++" + r"\z"
+
+
 def java_split(text: Column, delimiter: str) -> Column:
     """``text.split(delimiter)`` with Java's zero-limit rule, as an array column."""
-    one = "(?:" + delimiter + ")"
-    only_delimiters = text.rlike(r"\A" + one + r"+\z")
-    stripped = F.regexp_replace(text, one + r"+\z", "")
+    only_delimiters = text.rlike(r"\A" + delimiter.rstrip("+") + r"++\z")
+    stripped = F.regexp_replace(text, closing_run(delimiter), "")
     return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(
         F.split(stripped, delimiter, -1)
     )
@@ -129,7 +138,7 @@ def kept_ends(line: Column, tokenizer: str, pattern: str) -> tuple[Column, Colum
     edge = TOKEN_CHAR[tokenizer]
     one = "(?<!" + edge + ")(?:" + pattern + ")(?!" + edge + ")"
     first = F.nullif(F.regexp_extract(text, one, 0), F.lit(""))
-    last = F.nullif(F.regexp_extract(text, "(?s).*(" + one + ")", 1), F.lit(""))
+    last = F.nullif(F.regexp_extract(text, r"(?s)\A.*(" + one + ")", 1), F.lit(""))
     return first, last
 
 
@@ -142,7 +151,7 @@ def split_keeping_leading(line: Column, tokenizer: str) -> Column:
     """
     text = line if tokenizer == "raw" else F.lower(line)
     pattern = SPLIT_PATTERN[tokenizer]
-    return F.split(F.regexp_replace(text, "(?:" + pattern + r")+\z", ""), pattern, -1)
+    return F.split(F.regexp_replace(text, closing_run(pattern), ""), pattern, -1)
 
 
 def plain_split(line: Column, tokenizer: str) -> Column:

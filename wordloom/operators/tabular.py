@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def exact_mean(value: Column) -> Column:
+    """The mean of non-null values, summed as decimals so that neither order nor count rounds it."""
+    return F.avg(value.cast("decimal(38,18)")).cast("double")
+
+
 def column_mean(df: DataFrame, value: str) -> Column:
     """The mean of ``value`` over non-null rows, as a scalar-subquery column."""
-    return df.select(F.avg(F.col(value)).alias("mean")).scalar()
+    return df.select(exact_mean(F.col(value)).alias("mean")).scalar()
 
 
 def filter_above_mean(df: DataFrame, value: str) -> DataFrame:
@@ -51,7 +56,7 @@ def verdict(mean_a: Column, mean_b: Column) -> Column:
 def compare_cohorts(df: DataFrame, value: Column, flag: Column) -> DataFrame:
     """One row ``(mean_a, mean_b, verdict)`` from a single aggregate over the table."""
     agg = df.agg(
-        F.avg(F.when(cohort_filter(flag, True), value)).alias("mean_a"),
-        F.avg(F.when(cohort_filter(flag, False), value)).alias("mean_b"),
+        exact_mean(F.when(cohort_filter(flag, True), value)).alias("mean_a"),
+        exact_mean(F.when(cohort_filter(flag, False), value)).alias("mean_b"),
     )
     return agg.select("mean_a", "mean_b", verdict(F.col("mean_a"), F.col("mean_b")).alias("verdict"))

@@ -30,8 +30,8 @@ def approx_word_counts(lines: DataFrame) -> DataFrame:
     return vocabulary.select("token", sk.estimate(sketch, F.col("token")).alias("cnt_est"))
 
 
-def _heavy_candidates(lines: DataFrame, threshold_share: float | None, min_count: int | None) -> DataFrame:
-    """``(token, cnt_est)`` of the words whose estimate reaches the threshold.
+def approx_frequent_words(lines: DataFrame, min_count: int = 1000) -> DataFrame:
+    """``(token, cnt_est)``: every word with true count >= ``min_count`` (estimates never undercount).
 
     The threshold is tested on every token before the shuffle, so only
     candidate words are shuffled (pre-aggregated per task).
@@ -39,25 +39,19 @@ def _heavy_candidates(lines: DataFrame, threshold_share: float | None, min_count
     words = _words(lines)
     sketch = sk.count_min_sketch(words, "token")
     est = sk.estimate(sketch, F.col("token"))
-    floor = F.lit(min_count) if min_count is not None else sk.item_count(words, "token") * F.lit(threshold_share)
-    heavy = words.where(est >= floor).select("token").distinct()
+    heavy = words.where(est >= F.lit(min_count)).select("token").distinct()
     return heavy.select("token", sk.estimate(sketch, F.col("token")).alias("cnt_est"))
 
 
-def approx_frequent_words(lines: DataFrame, min_count: int = 1000) -> DataFrame:
-    """``(token, cnt_est)``: every word with true count >= ``min_count`` (estimates never undercount)."""
-    return _heavy_candidates(lines, None, min_count)
-
-
-def approx_top_words(lines: DataFrame, n: int = 100) -> DataFrame:
+def approx_top_words(lines: DataFrame, n: int = 100, tracked: int = 10_000) -> DataFrame:
     """``(token, cnt_est)``: approximate top ``n`` words, ranked by estimate.
 
-    Candidates are words estimated at or above ``0.002 * N``: any word whose
-    true count exceeds the n-th highest by ``0.002 * N`` passes that bar, and
-    ranking candidates by estimate keeps every such word in the list.
+    A frequent-items sketch follows ``tracked`` words at a time, which keeps the error of
+    a count below ``0.0005 * N``; with ``n`` words in the input, ``n`` are returned.
     """
-    ranked = _heavy_candidates(lines, 0.002, None)
-    return fq.top_k(ranked, n, "token", cnt="cnt_est")
+    top = _words(lines).agg(F.expr(f"approx_top_k(token, {int(n)}, {int(max(tracked, n))})").alias("top"))
+    found = top.select(F.inline("top")).toDF("token", "cnt_est")
+    return fq.top_k(found, n, "token", cnt="cnt_est")
 
 
 def approx_distinct_words_by_folder(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -174,14 +174,16 @@ def threshold_suite_by_folder_prefix_job(lines: DataFrame, output_dir: str, fold
     from wordloom.plans.folder_queries import threshold_suite_by_folder_prefix
 
     _refuse_existing(lines, output_dir)
-    rows = threshold_suite_by_folder_prefix(lines, folders or DEFAULT_FOLDERS)
+    rows = threshold_suite_by_folder_prefix(lines, DEFAULT_FOLDERS if folders is None else folders)
     ranked = F.col("output").isin(*RANKED_OUTPUTS)
     line = F.when(ranked, ranked_line(F.col("cnt"), F.col("key"))).otherwise(tab_line(F.col("key"), F.col("cnt")))
     order = F.when(ranked, -F.col("cnt")).otherwise(F.lit(0))
-    staged = rows.repartition("n_folders", "output").sortWithinPartitions("n_folders", "output", order, "key")
+    keys = ["n_folders", "output", order, "key"]
+    staged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     staged.select("n_folders", "output", line.alias("value")).write.partitionBy("n_folders", "output").option(
         "lineSep", "\n").text(output_dir)
-    back = lines.sparkSession.read.option("lineSep", "\n").text(output_dir)
+    schema = "value string, n_folders int, output string"
+    back = lines.sparkSession.read.schema(schema).option("lineSep", "\n").text(output_dir)
     key_first = F.regexp_extract("value", r"\A(.*)\t([0-9]+)\z", 1)
     cnt_first = F.regexp_extract("value", r"\A([0-9]+)\t(.*)\z", 2)
     is_ranked = F.col("output").isin(*RANKED_OUTPUTS)

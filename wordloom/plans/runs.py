@@ -166,7 +166,7 @@ def top_number_word_bigrams_by_folder_prefix(spark: SparkSession, tables_dir: st
 
 
 def selected_folders_top_words(spark: SparkSession, tables_dir: str, folders=None, n: int = 100) -> DataFrame:
-    return fqy.selected_folders_top_words(corpus_lines(spark, tables_dir), folders or DEFAULT_FOLDERS, n)
+    return fqy.selected_folders_top_words(corpus_lines(spark, tables_dir), DEFAULT_FOLDERS if folders is None else folders, n)
 
 
 def threshold_suite_by_folder_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
