@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
 )
 WIDE_SPACE = re.compile(r"\s ")
 #: Encoded parts of texts that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 #: Texts handled at a time, which bounds a worker's memory.
 TEXTS_AT_ONCE = 256
 
