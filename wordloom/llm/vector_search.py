@@ -120,9 +120,11 @@ def nearest(
     # A query has at most ``k`` finds from each cell it looks into.
     finds = F.arrays_zip(F.transform("scores", lambda x: -x).alias("far"), F.col("ids").alias("vec_id"))
     best = found.select("query_id", finds.alias("finds")).groupBy("query_id").agg(
-        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("finds")))), 1, k).alias("finds")
+        F.sort_array(F.flatten(F.collect_list("finds"))).alias("finds")
     )
-    best = best.select("query_id", F.posexplode("finds").alias("at", "find"))
+    # A vector found in several cells has equal entries, which sorting puts side by side.
+    new = F.filter("finds", lambda x, i: (i == 0) | (x["vec_id"] != F.get(F.col("finds"), i - 1)["vec_id"]))
+    best = best.select("query_id", F.posexplode(F.slice(new, 1, k)).alias("at", "find"))
     return best.select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("find.vec_id").alias("vec_id"), (-F.col("find.far")).alias("score")
     )
