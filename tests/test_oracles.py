@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import norm
 from wordloom.plans import folder_queries as fqy
-from wordloom.plans import jobs, runs
+from wordloom.plans import collocations, jobs, people, runs
 from wordloom.plans import saved_counts as scq
 from wordloom.plans import table_queries as tbq
 from wordloom.plans import text_queries as tq
@@ -65,6 +65,10 @@ CASES = {
     "raw_count_suite_job": jobs.RAW_COUNT_SUITE_JOB_SQL,
     "top_neighbors": tq.TOP_NEIGHBORS_SQL,
     "chained_pair_document_frequency": tq.CHAINED_PAIR_DOCUMENT_FREQUENCY_SQL,
+    "survival_rates_by_group": people.SURVIVAL_RATES_BY_GROUP_SQL,
+    "passenger_identity": people.PASSENGER_IDENTITY_SQL,
+    "collocation_job": collocations.COLLOCATION_SQL,
+    "neighbor_counts_by_folder_prefix": collocations.NEIGHBOR_COUNTS_BY_FOLDER_PREFIX_SQL,
 }
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.functions.text import DEFAULT_FOLDERS
-from wordloom.plans import approx
+from wordloom.plans import approx, collocations, people
 from wordloom.plans import folder_queries as fqy
 from wordloom.plans import jobs
 from wordloom.plans import saved_counts as scq
@@ -217,6 +217,18 @@ def survival_age_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tbq.survival_age_model(passengers(spark, tables_dir))
 
 
+def survival_rates_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.survival_rates_by_group(passengers(spark, tables_dir))
+
+
+def passenger_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.passenger_identity(passengers(spark, tables_dir))
+
+
+def survival_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.survival_prediction_job(passengers(spark, tables_dir), fresh_dir(spark, "survival_model"))
+
+
 # ---------------------------------------------------------------- saved counts
 
 
@@ -328,3 +340,11 @@ def rank_saved_counts_job(spark: SparkSession, tables_dir: str, run_id=None, n:
 
 def chained_pair_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tq.chained_pair_document_frequency(corpus_lines(spark, tables_dir))
+
+
+def collocation_job(spark: SparkSession, tables_dir: str, min_score: float = 10.83) -> DataFrame:
+    return collocations.collocation_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "collocations"), min_score)
+
+
+def neighbor_counts_by_folder_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collocations.neighbor_counts_by_folder_prefix(corpus_lines(spark, tables_dir))
