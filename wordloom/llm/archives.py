@@ -156,7 +156,8 @@ def convert_arc(spark: SparkSession, source: str, target: str, key_field: str =
 def write_records(records: DataFrame, target: str, ending: str) -> None:
     """Writes the one binary column as gzip files of records, each followed by ``ending``."""
     text = records.toDF("value").select(F.col("value").cast("string"))
-    text.write.option("lineSep", ending).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(target)
+    writer = text.write.option("lineSep", ending).option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(target)
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
