@@ -75,3 +75,11 @@ def test_prefix_series_shuffle_once_by_key(spark, sf01):
     assert len(hashed) == 2
     assert any("token" in line for line in hashed) and any("n_folders" in line for line in hashed)
     assert "WindowGroupLimit" in plan
+
+
+def test_chained_pairs_read_the_lines_twice(spark, sf01):
+    pairs = tq.bounded_token_pairs(spark.read.parquet(sf01 + "/corpus_lines.parquet"))
+    pairs.collect()
+    final = _plan(pairs).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 2
+    assert "ReusedExchange" in final and "Join" not in final

@@ -83,8 +83,8 @@ def chained_pairs(
     a line, the predecessor is the last element of the latest earlier line with
     a non-empty sequence.  Lines are grouped in blocks of ``block_span``
     consecutive ``order`` values; inside a block ``lag`` finds the predecessor,
-    and a table with one row per ``(doc, block)`` carries the last element of
-    each block to the next non-empty block.  No task ever orders more than one
+    and a second window over each block's first and last line carries the last
+    element to the next non-empty block.  The input is read twice.  No task ever orders more than one
     block, however large a document is.
     """
     base = lines.select(F.col(doc).alias("_doc"), F.col(order).alias("_ord"), seq.alias("_s"))
@@ -101,25 +101,25 @@ def chained_pairs(
     in_block = Window.partitionBy("_doc", "_blk").orderBy("_ord")
     ends = ends.select("*", F.lag("_last").over(in_block).alias("_prev"), F.lead("_ord").over(in_block).alias("_next"))
 
-    # The last line of each block, taken from the same window, so both uses
-    # read one exchange of the line ends instead of tokenizing them twice.
-    blocks = ends.where(F.col("_next").isNull()).select("_doc", "_blk", F.col("_last").alias("_blk_last"))
-    across = Window.partitionBy("_doc").orderBy("_blk")
-    blocks = blocks.select("_doc", "_blk", F.lag("_blk_last").over(across).alias("_carry"))
+    # Both uses of the window need the same columns of the line ends, so they read one exchange.
+    within = ends.where(F.col("_prev").isNotNull()).select("_doc", F.col("_prev").alias("left"), F.col("_first").alias("right"))
 
-    joined = ends.join(blocks, ["_doc", "_blk"], "left")
-    fallbacks = [F.col("_prev"), F.col("_carry")]
+    # Only the first line of a block looks back past it, to the last line of an earlier one.
+    across = Window.partitionBy("_doc").orderBy("_ord")
+    borders = ends.where(F.col("_prev").isNull() | F.col("_next").isNull())
+    borders = borders.select("*", F.lag("_last").over(across).alias("_carry")).where(F.col("_prev").isNull())
+    before = [F.col("_carry")]
     if carry_in is not None:
         state = carry_in.select(F.col(carry_in.columns[0]).alias("_doc"), F.col(carry_in.columns[1]).alias("_state"))
-        joined = joined.join(state, ["_doc"], "left")
-        fallbacks.append(F.col("_state"))
+        borders = borders.join(state, ["_doc"], "left")
+        before.append(F.col("_state"))
     if first_partner is not None:
-        fallbacks.append(F.lit(first_partner))
-    cross = joined.select("_doc", F.coalesce(*fallbacks).alias("left"), F.col("_first").alias("right")).where(
+        before.append(F.lit(first_partner))
+    opening = borders.select("_doc", F.coalesce(*before).alias("left"), F.col("_first").alias("right")).where(
         F.col("left").isNotNull()
     )
 
-    pairs = inner.unionByName(cross)
+    pairs = inner.unionByName(within).unionByName(opening)
     if drop_empty_left:
         pairs = pairs.where(F.col("left") != "")
     return pairs.withColumnRenamed("_doc", doc)
