@@ -149,3 +149,12 @@ def test_numbered_lines_under_an_awkward_root(spark, scratch):
     back = corpus.corpus_text_load(df, root)
     got = sorted(tuple(r) for r in back.collect())
     assert got == [("AA/f+1", 1, "one"), ("AA/f+1", 2, ""), ("AA/f+1", 3, "two"), ("AB/g h", 1, "x")]
+
+
+def test_corpus_files_under_a_file_uri(spark, scratch, monkeypatch):
+    df, _ = make_lines(spark, [("AA/x", "a b\n"), ("AB/y", "c")])
+    back = corpus.corpus_text_load(df, "file:" + scratch + "/corpus")
+    assert sorted(tuple(r) for r in back.collect()) == [("AA/x", 1, "a b"), ("AA/x", 2, ""), ("AB/y", 1, "c")]
+    monkeypatch.setattr(corpus, "WRITER_SCHEMES", {})
+    with pytest.raises(ValueError, match="no writer"):
+        corpus.write_corpus_files(df, scratch + "/nowhere")

@@ -45,12 +45,29 @@ FILE_TEXTS_SQL = (
 )
 
 
+#: Schemes of Hadoop file systems and the scheme under which the file writer knows them.
+WRITER_SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "gcs": "gs"}
+
+
+def writer_uri(spark: SparkSession, root: str) -> str:
+    """``root`` as a URI for the file writer, on the file system where Spark would read it.
+
+    Raises ValueError for a file system that the writer doesn't know.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    scheme = WRITER_SCHEMES.get(uri.getScheme())
+    if scheme is None:
+        raise ValueError(f"cannot write corpus files to {root}: no writer for {uri.getScheme()}:")
+    return f"{scheme}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
+
+
 def _write_files(root: str):
     def write(batches):
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        fs, base = pafs.FileSystem.from_uri(root)
         written: dict[str, int] = {}
         current, out = None, None
         for pdf in batches:
@@ -81,12 +98,12 @@ def write_corpus_files(lines: DataFrame, root: str) -> None:
     """Writes one text file per ``path`` under ``root``, lines in ``line_id`` order, each ended by LF.
 
     Rows are hash-partitioned by path and sorted inside each task; a task then
-    streams each of its files to the file system (any ``pyarrow`` file system
-    URI, or a local or shared path).  A retried task rewrites its files from
+    streams each of its files to the file system on which Spark finds ``root``.  A retried task rewrites its files from
     the start, so a lost executor leaves no partial file behind.
     """
+    target = writer_uri(lines.sparkSession, root)
     staged = lines.select("path", "line_id", "line").repartition("path").sortWithinPartitions("path", "line_id")
-    staged.mapInPandas(_write_files(root), "path string, n_lines long").write.format("noop").mode("overwrite").save()
+    staged.mapInPandas(_write_files(target), "path string, n_lines long").write.format("noop").mode("overwrite").save()
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +125,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = raw.join(splits, ["_file", "_start"])
-    base = root.rstrip("/").split("://", 1)[-1].lstrip("/")
+    base = root.rstrip("/").split(":/", 1)[-1].lstrip("/")
     rel = F.regexp_replace(F.col("_file"), r"\A.*?" + _quote(base) + "/", "")
     return numbered.select(
         rel.alias("path"),
