@@ -74,6 +74,20 @@ def test_upsert_ignores_an_abandoned_version(spark, scratch):
     assert os.path.isdir(root + "/v=2.stale")
 
 
+def test_compacted_table_goes_on(spark, scratch):
+    from wordloom.operators.upsert import KeyedCounts
+
+    table = KeyedCounts(spark, scratch + "/compacted", key="key")
+    batch = lambda name, n: spark.createDataFrame([(name, "x", n)], "batch string, key string, cnt long")
+    for i in range(3):
+        table.upsert(batch(f"b{i}", i))
+    table.compact()
+    assert (table.version(), table.loose_versions()) == (3, 0)
+    assert table.upsert(batch("b1", 1)) == 3
+    assert table.upsert(batch("b9", 9)) == 4
+    assert [tuple(r) for r in table.read().collect()] == [("x", 12, 4)]
+
+
 def test_rank_job_quarantines_and_replaces(spark, scratch):
     # Made-up lines of one run, one of them malformed.
     rows = [(1, 7, "word-count", "p0", "b\t5"), (2, 7, "word-count", "p0", "bad line"), (3, 7, "word-count", "p0", "c\t9")]
@@ -82,8 +96,9 @@ def test_rank_job_quarantines_and_replaces(spark, scratch):
     assert [tuple(r) for r in first.collect()] == [(9, "c"), (5, "b")]
     rejects = spark.read.parquet(scratch + "/a/rejects").collect()
     assert [(r.line_id, r.reason) for r in rejects] == [(2, "no_tab")]
-    again = scq.rank_saved_counts_job(df, scratch + "/b", run_id=7, n=1)
+    again = scq.rank_saved_counts_job(df, scratch + "/a", run_id=7, n=1)
     assert [tuple(r) for r in again.collect()] == [(9, "c")]
+    assert spark.read.parquet(scratch + "/a/rejects").select("attempt").distinct().count() == 2
 
 
 def test_cli_arguments():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import LINE_SCHEMA, make_lines, random_docs
 from wordloom.plans import text_queries as tq
+from wordloom.sources.attempts import newest_attempt, write_attempt
 from wordloom.streaming import chained, words
 
 
@@ -56,9 +57,31 @@ def test_chained_pairs_carry_across_batches(spark, source, scratch):
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
 
 
-def test_hourly_windows(spark, source, scratch):
-    out = _run(spark, source, scratch, words.start_hourly_landed_counts)
-    got = words.windowed_result(spark, out)
-    exp = tq.word_counts(source.withColumn("window_start", F.date_trunc("hour", "landed_at")), by=("window_start",))
-    assert got.exceptAll(exp.select("window_start", "token", "cnt")).count() == 0
-    assert exp.select("window_start", "token", "cnt").exceptAll(got).count() == 0
+def _by_hour(lines, column):
+    timed = lines.where(F.col(column).isNotNull()).withColumn("window_start", F.date_trunc("hour", column))
+    return tq.word_counts(timed, by=("window_start",)).select("window_start", "token", "cnt")
+
+
+def test_each_hour_is_published_once(spark, source, scratch):
+    # An empty line, made up for the test, lands an hour later and closes the newest hour.
+    last = source.orderBy(F.desc("landed_at")).limit(1)
+    closing = last.withColumns({"line": F.lit(""), "landed_at": F.expr("landed_at + INTERVAL 1 HOUR")})
+    out = _run(spark, source.unionByName(closing), scratch, words.start_hourly_landed_counts)
+    got = words.closed_windows(spark, out)
+    exp = _by_hour(source, "landed_at")
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_hours_of_writing(spark, source, scratch):
+    start = lambda s, c, o: words.start_watermarked_written_counts(s, c, o, delay="3650 days")
+    got = words.windowed_result(spark, _run(spark, source, scratch, start))
+    exp = _by_hour(source, "written_at")
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_newest_attempt_reads_one_folder(spark, scratch):
+    for n in range(12):
+        write_attempt(spark.createDataFrame([(n,)], "n int").coalesce(1), f"{scratch}/state/batch_id={n}")
+    found = newest_attempt(spark, f"{scratch}/state", "batch_id", below=11)
+    assert [r.n for r in found.collect()] == [10]
+    assert all("batch_id=10/" in f for f in found.inputFiles())

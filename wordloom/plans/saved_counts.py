@@ -110,15 +110,16 @@ def merge_saved_counts(count_outputs: DataFrame, root: str, job: str = "word-cou
 def rank_saved_counts_job(count_outputs: DataFrame, output_dir: str, run_id=None, n: int = 100) -> DataFrame:
     """The ranking job: quarantine a run's malformed lines, save the ranking, return it read back.
 
-    Writes ``rejects`` (Parquet: line_id, part_file, line, reason; refuses an
-    existing folder) and ``ranked`` (``count<TAB>key`` lines, highest count
-    first, replacing an earlier ranking) below ``output_dir``.
+    Writes ``rejects`` (Parquet: line_id, part_file, line, reason; every run adds
+    a folder ``attempt=<id>``) and ``ranked`` (``count<TAB>key`` lines, highest
+    count first, replacing an earlier ranking) below ``output_dir``.
     """
     from wordloom.sources import counts as cf
+    from wordloom.sources.attempts import write_attempt
 
     run = _one_run(count_outputs, run_id)
-    rejected_lines(run).select("line_id", "part_file", "line", "reason").write.mode("errorifexists").parquet(
-        output_dir.rstrip("/") + "/rejects"
+    write_attempt(
+        rejected_lines(run).select("line_id", "part_file", "line", "reason"), output_dir.rstrip("/") + "/rejects"
     )
     ranked = fq.top_distinct_counts(valid_entries(run), n, "key")
     cf.write_ranked(ranked, output_dir.rstrip("/") + "/ranked", "key")

@@ -54,24 +54,26 @@ def list_children(spark: SparkSession, base: str, prefix: str) -> list[tuple[str
     )
 
 
-def read_keyed_attempts(spark: SparkSession, base: str, key: str, schema: str, below: int | None = None) -> DataFrame:
-    """Union of one complete attempt per ``<base>/<key>=<n>`` folder, with ``key`` as a column.
+def newest_attempt(spark: SparkSession, base: str, key: str, below: int | None = None) -> DataFrame | None:
+    """The complete attempt of the highest ``<base>/<key>=<n>``, or None; no other folder is read.
 
-    With ``below``, only folders with ``n < below`` are read.
+    With ``below``, only folders with ``n < below`` count.
     """
-    from pyspark.sql import functions as F
-
-    parts = []
-    for name, path in list_children(spark, base, key + "="):
-        n = int(name.split("=", 1)[1])
-        if below is not None and n >= below:
-            continue
-        done = complete_attempt(spark, path)
-        if done is not None:
-            parts.append(spark.read.parquet(done).withColumn(key, F.lit(n).cast("long")))
-    if not parts:
-        return spark.createDataFrame([], schema + f", {key} bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    numbered = [(int(name.split("=", 1)[1]), path) for name, path in list_children(spark, base, key + "=")]
+    for n, path in sorted(numbered, reverse=True):
+        if below is None or n < below:
+            done = complete_attempt(spark, path)
+            if done is not None:
+                return spark.read.parquet(done)
+    return None
+
+
+def read_keyed_attempts(spark: SparkSession, base: str, key: str, schema: str) -> DataFrame:
+    """One complete attempt of every ``<base>/<key>=<n>`` folder as one table, with ``key`` as a column."""
+    found = [complete_attempt(spark, path) for _, path in list_children(spark, base, key + "=")]
+    done = [path for path in found if path is not None]
+    if not done:
+        return spark.createDataFrame([], f"{schema}, {key} bigint")
+    # Both folder names, <key>=<n> and attempt=<id>, come back as columns.
+    reader = spark.read.schema(f"{schema}, {key} bigint, attempt string").option("basePath", base)
+    return reader.parquet(*done).drop("attempt")

@@ -19,15 +19,10 @@ from wordloom.functions import tokenize as tk
 from wordloom.operators import frequency as fq
 from wordloom.operators import pairs as pr
 from wordloom.operators.upsert import KeyedCounts
-from wordloom.sources.attempts import read_keyed_attempts, write_attempt
+from wordloom.sources.attempts import newest_attempt, write_attempt
 
-
-def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    states = read_keyed_attempts(spark, state_dir, "batch_id", "path string, last string", below=batch_id)
-    last = states.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return states.where(F.col("batch_id") == last).select("path", "last")
+#: Micro-batches after which the counts are gathered into one table again.
+COMPACT_AFTER = 50
 
 
 def _sink(out_dir: str):
@@ -36,12 +31,14 @@ def _sink(out_dir: str):
         batch = batch.persist()
         state_dir = f"{out_dir}/state"
         table = KeyedCounts(spark, f"{out_dir}/counts", key="pair", batches_column="n_batches")
-        carry = _previous_state(spark, state_dir, batch_id)
+        carry = newest_attempt(spark, state_dir, "batch_id", below=batch_id)
         kept = tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED)
         ends = tk.kept_ends(F.col("line"), "alnum", tk.BOUNDED)
         pairs = pr.chained_pairs(batch, kept, first_partner="", carry_in=carry, ends=ends)
         counts = fq.count_by(pairs.select(F.concat_ws(":", "left", "right").alias("pair")), "pair")
         table.upsert(counts.select(F.lit(str(batch_id)).alias("batch"), "pair", "cnt"))
+        if table.loose_versions() >= COMPACT_AFTER:
+            table.compact()
         lasts = pr.last_elements(batch, kept)
         if carry is not None:
             lasts = carry.join(lasts, "path", "left_anti").unionByName(lasts)

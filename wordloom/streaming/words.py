@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.functions import tokenize as tk
 from wordloom.operators import frequency as fq
 from wordloom.operators.tokens import class_tokens
-from wordloom.sources.attempts import read_keyed_attempts, write_attempt
+from wordloom.sources.attempts import newest_attempt, read_keyed_attempts, write_attempt
 
 
 def _start(stream: DataFrame, name: str, checkpoint: str, sink, mode: str, trigger) -> StreamingQuery:
@@ -61,11 +61,9 @@ def _top_sink(out_dir: str, n: int):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        published = read_keyed_attempts(spark, out_dir, "batch_id", "token string, cnt bigint", below=batch_id)
-        last = published.agg(F.max("batch_id")).first()[0]
+        prev = newest_attempt(spark, out_dir, "batch_id", below=batch_id)
         candidates = batch.select("token", "cnt")
-        if last is not None:
-            prev = published.where(F.col("batch_id") == last).select("token", "cnt")
+        if prev is not None:
             candidates = prev.join(candidates, "token", "left_anti").unionByName(candidates)
         write_attempt(fq.top_k(candidates, n, "token"), f"{out_dir}/batch_id={batch_id}")
 
@@ -79,9 +77,11 @@ def start_top_words(lines: DataFrame, checkpoint: str, out_dir: str, n: int = 10
 
 def top_words_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(token, cnt)``: the most recently published top list."""
-    published = read_keyed_attempts(spark, out_dir, "batch_id", "token string, cnt bigint")
-    last = published.agg(F.max("batch_id")).first()[0]
-    return published.where(F.col("batch_id") == last).select("token", "cnt")
+    newest = newest_attempt(spark, out_dir, "batch_id")
+    return spark.createDataFrame([], "token string, cnt bigint") if newest is None else newest
+
+
+WINDOWED = "window_start timestamp, token string, cnt bigint"
 
 
 def hourly_counts(lines: DataFrame, time_col: str, delay: str) -> DataFrame:
@@ -105,9 +105,17 @@ HOURLY_LANDED_WORD_COUNTS_SQL = (
 
 
 def start_hourly_landed_counts(lines: DataFrame, checkpoint: str, out_dir: str, trigger=None) -> StreamingQuery:
-    """Word counts per arrival hour (``landed_at``): arrival time is never late, so nothing is dropped."""
+    """Word counts per arrival hour (``landed_at``), each hour published once, when a later line has passed its end.
+
+    Arrival time is never late, so nothing is dropped.
+    """
     stream = hourly_counts(lines, "landed_at", "0 seconds")
-    return _start(stream, "hourly_landed", checkpoint, _changelog_sink(out_dir), "update", trigger)
+    return _start(stream, "hourly_landed", checkpoint, _changelog_sink(out_dir), "append", trigger)
+
+
+def closed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(window_start, token, cnt)`` of the hours that have passed."""
+    return read_keyed_attempts(spark, out_dir, "batch_id", WINDOWED).drop("batch_id")
 
 
 def start_watermarked_written_counts(
@@ -120,4 +128,4 @@ def start_watermarked_written_counts(
 
 def windowed_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(window_start, token, cnt)``: the latest published count of every window and word."""
-    return _latest(spark, out_dir, ["window_start", "token"], "window_start timestamp, token string, cnt bigint")
+    return _latest(spark, out_dir, ["window_start", "token"], WINDOWED)
