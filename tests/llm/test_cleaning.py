@@ -77,3 +77,12 @@ def test_surrogates_of_different_entities_differ(spark, kind):
     docs = spark.createDataFrame([(i, f"so {e} said") for i, e in enumerate(entities)], "doc_id long, text string")
     texts = [r.text for r in pii.replace_personal_data(docs, "key").collect()]
     assert len(set(texts)) == len(entities) and not set(texts) & {f"so {e} said" for e in entities}
+
+
+def test_surrogate_names_never_run_out(spark):
+    """More surnames after one title than there are names of three syllables."""
+    letters = "abcdefghijklmnopqr"
+    names = [f"K{a}{b}{c}son" for a in letters for b in letters for c in letters][:5000]
+    docs = spark.createDataFrame([(i, f"so Mr. {n} said") for i, n in enumerate(names)], "doc_id long, text string")
+    texts = {r.text for r in pii.replace_personal_data(docs, "key").collect()}
+    assert len(texts) == 5000 and all(re.fullmatch(r"so Mr\. [A-Z][a-z]+ said", t) for t in texts)

@@ -125,7 +125,8 @@ def _ipv4_surrogate(entity: Column, key: str) -> Column:
     )
 
 
-def _name_surrogate(entity: Column, digest: Column) -> Column:
+def _name_surrogate(entity: Column, digest: Column, attempt: Column) -> Column:
+    """A name of three syllables a part, and one more for each further attempt: 16 times as many names."""
     title = F.regexp_extract(entity, r"\A(\S+ )", 1)
     parts = F.split(F.substr(entity, F.length(title) + 1), " ")
     script = (
@@ -135,11 +136,13 @@ def _name_surrogate(entity: Column, digest: Column) -> Column:
     female = F.regexp_replace(title, r"[. ]", "").isin(FEMALE_TITLES)
 
     def part(_: Column, i: Column) -> Column:
-        at = lambda k: F.get(syllables, F.conv(F.substr(digest, i * 4 + k, F.lit(1)), 16, 10).cast("int"))
+        own = F.sha2(F.concat(digest, i.cast("string")), 256)
+        at = lambda k: F.get(syllables, F.conv(F.substr(own, k, F.lit(1)), 16, 10).cast("int"))
         ending = F.when(female & (i == 0) & (F.size(parts) > 1), F.element_at(
             F.create_map(F.lit("latin"), F.lit("a"), F.lit("cyrillic"), F.lit("а"), F.lit("greek"), F.lit("α")), script)
         ).otherwise("")
-        return F.concat(F.initcap(F.concat(at(1), at(2), at(3))), ending)
+        name = F.array_join(F.transform(F.sequence(F.lit(1), F.least(attempt + 3, F.lit(64))), at), "")
+        return F.concat(F.initcap(name), ending)
 
     return F.concat(title, F.array_join(F.transform(parts, part), " "))
 
@@ -159,7 +162,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             .when(kind == "ipv4", _ipv4_surrogate(entity, key))
             .when(kind == "phone", _number_surrogate(entity, key, "phone"))
             .when(kind == "account", _number_surrogate(entity, key, "account"))
-            .when(kind == "name", _name_surrogate(entity, digest))
+            .when(kind == "name", _name_surrogate(entity, digest, attempt))
             .otherwise(cased(secret))
         )
 
@@ -189,7 +192,7 @@ def colliding(docs: DataFrame, key: str, text: str = "text", most: int = 100) ->
         table.join(clashes, "new", "left").select(
             "entity", (F.col("attempt") + later.cast("int")).alias("attempt")
         ).write.parquet(f"{path}/{done + 1}")
-    raise RuntimeError("surrogates still collide; the space of names is too small for this corpus")
+    raise RuntimeError(f"surrogates still collide after {most} attempts")
 
 
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
