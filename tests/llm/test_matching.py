@@ -100,3 +100,12 @@ def test_nearest_vectors(spark):
             assert [v for _, v, _ in mine] == list(range(300, 320))
     assert not got and found / 600 >= 0.9
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_another_length_disturb_nobody(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(v) for v in rng.normal(size=8)]) for i in range(100)]
+    stray = [(1000, [1.0] * 9), (1001, [1.0] * 3), (1020, [2.0] * 3)]
+    found = lambda rows: {tuple(r) for r in vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()}
+    clean = found(rows)
+    assert len(clean) == 5 * 20 and found(rows + stray) == clean | {(1020, 1, 1001, 6.0)}

@@ -63,32 +63,31 @@ def nearest(
 
     Nearness is the inner product in double precision, ties go to the smaller id, and a
     row isn't its own neighbour.  Vectors that are null, zero or hold a null or a number
-    that isn't finite take no part.  All vectors have one length; rows with another than
-    the longest are left out.  Vectors of very different norms lower the recall, since
-    cells go by direction.
+    that isn't finite take no part.  Vectors are compared with those of their own length.
+    Vectors of very different norms lower the recall, since cells go by direction.
     """
     usable = vectors.select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks")
     ).filter(
         F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     )
-    size = usable.agg(F.max(F.size("v"))).first()[0] or 1
-    usable = usable.filter(F.size("v") == size)
 
     def filed(probes: int):
         def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for a in range(0, len(batch), 2048):
-                    part = batch.iloc[a : a + 2048]
-                    found = cells(np.stack(part["v"]), probes, tables, seed).reshape(len(part), -1)
-                    yield pd.DataFrame({"id": part["id"], "v": part["v"], "cell": list(found.astype(np.int32))})
+                for length, alike in batch.groupby(batch["v"].map(len)):
+                    for a in range(0, len(alike), 2048):
+                        part = alike.iloc[a : a + 2048]
+                        found = cells(np.stack(part["v"]), probes, tables, seed).reshape(len(part), -1)
+                        # Each length has cells of its own.
+                        yield pd.DataFrame({"id": part["id"], "v": part["v"], "cell": list(found + (length << 32))})
 
         return file
 
-    schema = "id long, v array<double>, cell array<int>"
+    schema = "id long, v array<double>, cell array<long>"
     members = usable.select("id", "v").mapInPandas(filed(1), schema).withColumn("cell", F.explode("cell"))
     asked = usable.filter(F.coalesce("asks", F.lit(False))).select("id", "v").mapInPandas(filed(probes), schema)
-    # One row for each of the tables' cells, whose number doesn't depend on the vectors.
+    # One row for each of the tables' cells, whose number depends only on the lengths of the vectors.
     sizes = F.broadcast(members.groupBy("cell").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("shares")))
     members = members.join(sizes, "cell").withColumn("share", F.expr("cast(pmod(xxhash64(id), shares) as int)"))
     members = members.select("id", "v", "cell", "share")
