@@ -86,3 +86,29 @@ def test_surrogate_names_never_run_out(spark):
     docs = spark.createDataFrame([(i, f"so Mr. {n} said") for i, n in enumerate(names)], "doc_id long, text string")
     texts = {r.text for r in pii.replace_personal_data(docs, "key").collect()}
     assert len(texts) == 5000 and all(re.fullmatch(r"so Mr\. [A-Z][a-z]+ said", t) for t in texts)
+
+
+# Made-up telephone numbers, and figures that are none.
+NUMBERS = ["212-555-0147", "212.555.0147", "1 212 555 0147", "030 1234567", "0171/1234567", "020 7946 0958", "01 23 45 67 89", "(030) 1234567", "Tel. 5550147"]
+FIGURES = ["01.02.2024 13:00", "2024-01-15", "05/06/2024", "1,234,567", "1990-1995", "0.1234567", "10 000 000", "hotel 1234567"]
+
+
+def test_national_telephone_numbers_are_replaced(spark):
+    docs = spark.createDataFrame([(i, f"so {x}, then") for i, x in enumerate(NUMBERS + FIGURES + ["+1 212-555-0147"])], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(docs, "key").collect()}
+    form = lambda x: re.sub(r"\d", "0", x)
+    for i, x in enumerate(NUMBERS):
+        assert got[i] != f"so {x}, then" and form(got[i]) == form(f"so {x}, then")
+    assert [got[len(NUMBERS) + i] for i in range(len(FIGURES))] == [f"so {x}, then" for x in FIGURES]
+    assert got[len(NUMBERS) + len(FIGURES)] == got[0].replace("so ", "so +1 ")
+
+
+def test_names_are_replaced_wherever_they_recur(spark):
+    """Made-up people; words in small letters and other documents stay as they are."""
+    text = "Smith came. Mr. John Smith and Mrs. Anna Long-Lee met; Mr. Smith left, SMITH's long day. Anna and Lee stayed in London."
+    docs = spark.createDataFrame([(1, text), (2, "Smith and Anna"), (3, "Mr. Smith")], "doc_id long, text string")
+    got = {r.doc_id: r for r in pii.replace_personal_data(docs, "key").collect()}
+    form = re.fullmatch(
+        r"(\w+) came\. Mr\. (\w+) \1 and Mrs\. (\w+a) (\w+)-(\w+) met; Mr\. \1 left, (\w+)'s long day\. \3 and \5 stayed in London\.", got[1].text)
+    assert form and form[6] == form[1].upper() and len({*form.groups()}) == 6 and not {"Smith", "John", "Anna", "Long", "Lee"} & {*form.groups()}
+    assert got[1].n_entities == 7 and got[2].text == "Smith and Anna" and got[3].text == f"Mr. {form[1]}"
