@@ -48,6 +48,22 @@ def test_components_equal_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_a_short_text_is_linked_to_its_beginning(spark):
+    """Five shingles and four of them are alike to exactly 80 %."""
+    words = "one two three four five six seven eight nine".split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[:8])), (3, "something else entirely")]
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(frame(spark, rows)).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
+def test_partners_have_the_matches_asked_for():
+    n, m = np.meshgrid(np.arange(1, 400), np.arange(1, 400))
+    shared = -(-4 * (n + m) // 9)  # the fewest at a similarity of 80 %
+    possible = shared <= np.minimum(n, m)
+    kept = np.maximum(jaccard_join.least_shared(n) - jaccard_join.matches_asked(n), jaccard_join.least_shared(m) - jaccard_join.matches_asked(m))
+    assert (shared - kept >= jaccard_join.matches_asked(n))[possible].all()
+
+
 def test_final_join_finds_links_without_neighbourhoods(spark, monkeypatch):
     """With crowds of one no two sets meet, so every link has to come from the prefixes."""
     rows = documents(5)

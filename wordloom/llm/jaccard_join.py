@@ -66,6 +66,15 @@ def least_shared(n: np.ndarray) -> np.ndarray:
     return (n * PERCENT + 99) // 100
 
 
+def matches_asked(n: np.ndarray) -> np.ndarray:
+    """The matches that a set of ``n`` needs among all prefixes to have a partner.
+
+    A partner of m shingles, o of them shared, gives at least o - ceil(0.8 m) +
+    matches_asked(m).  From n = 32 on that is always enough; smaller sizes are tested.
+    """
+    return np.maximum(1, n // 5)
+
+
 def _census(docs: DataFrame, parts: int) -> DataFrame:
     """(``doc``, ``n``, ``digest``, ``possible``) for every document."""
 
@@ -75,7 +84,7 @@ def _census(docs: DataFrame, parts: int) -> DataFrame:
         digest = np.zeros(len(n), dtype=np.uint64)
         full = n > 0
         digest[full] = np.add.reduceat(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), bounds[:-1][full]) if full.any() else 0
-        asked = 1 + n // 5
+        asked = matches_asked(n)
         owner = np.repeat(np.arange(len(n)), n)
         near = np.arange(len(shingles)) - bounds[owner] < (n - least_shared(n) + asked)[owner]
         h, owner = shingles[near], owner[near]
