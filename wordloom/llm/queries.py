@@ -7,11 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import jaccard_join, line_classifier, mixing, pii, quality_rules, repeats, sharding, tokenizer, vector_search
-from wordloom.sources.tables import load_table
+from wordloom.llm import (
+    jaccard_join,
+    line_classifier,
+    mixing,
+    pii,
+    quality_rules,
+    ranked_search,
+    repeats,
+    sharding,
+    token_files,
+    tokenizer,
+    vector_search,
+    whitening,
+)
+from wordloom.sources.tables import fresh_dir, load_table
 
 SURROGATE_KEY = "wordloom"
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 GOOD = 0.7
 
 
@@ -107,3 +121,27 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return vector_search.nearest(load_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, as read back from token files.
+
+    The tokenizer lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = fresh_dir(spark, "token_files")
+    definition = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    token_files.write_tokens(load_table(spark, root, "documents"), definition, folder, end_id=1)
+    return token_files.read_tokens(spark, folder, ids=False)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    white = whitening.whiten(load_table(spark, root, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that answer each benchmark item best."""
+    folder = fresh_dir(spark, "search_index")
+    ranked_search.write_index(load_table(spark, root, "documents"), folder)
+    return ranked_search.search(spark, folder, load_table(spark, root, "benchmark"))
