@@ -16,12 +16,15 @@ single document is read from its own frame without its neighbours.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wordloom.llm.hashing import slices
+from wordloom.llm.hashing import SOLID, slices, word_hashes
 from wordloom.sources.tables import fresh_dir
 
 MAGIC = b"TOKFILE1"
@@ -41,38 +44,74 @@ FILE_BYTES = 32 << 20
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
-#: Encoded parts of texts that a worker remembers before it starts afresh.
-REMEMBERED = 250_000
+#: Encoded words that a worker remembers before it starts afresh.
+REMEMBERED = 500_000
 
 
-class PartTokenizer:
-    """Encodes texts part by part, each part between two spaces or line ends only once.
+class WordTokenizer:
+    """Encodes texts word by word, each distinct word only once.
 
-    Exact for tokenizers that drop white space and never join what it separates.
+    Exact for tokenizers that lower-case, drop white space, let no token join letters with
+    anything else, and mark the last token of a word with ``</w>``.  Words of Latin letters
+    then need no normaliser, and many of them are merged at a time.  Equal words are found
+    by 64-bit hashes among a few megabytes of text.
     """
 
+    LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")  # without İ, whose lower case is two characters
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # a text that spells a special token is still text
+        self.whole = Tokenizer.from_str(definition)
+        self.whole.encode_special_tokens = True  # a text that spells a special token is still text
+        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        split = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
+        self.merger = Tokenizer.from_str(json.dumps({**json.loads(definition), "normalizer": None, "pre_tokenizer": split}))
+        self.last = np.zeros(self.whole.get_vocab_size(), dtype=bool)
+        self.last[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text as unsigned 32-bit numbers."""
-        cut = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set(chain.from_iterable(cut)).difference(self.known)
-        if new and len(self.known) + len(new) > REMEMBERED:
+        hashes, bounds = word_hashes(texts)
+        data = b" ".join([b"", *((t or "").encode("utf-8", "replace") for t in texts), b""])
+        solid = SOLID[np.frombuffer(data, dtype=np.uint8)]
+        edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        words = [data[a:b].decode() for a, b in zip(edges[::2][first].tolist(), edges[1::2][first].tolist())]
+        new = set(words).difference(self.known)
+        if new and len(self.known) + 2 * len(new) > REMEMBERED:
             self.known = {}
-            new = set(chain.from_iterable(cut))
-        parts = list(new)
-        for part, encoded in zip(parts, self.tokenizer.encode_batch(parts, add_special_tokens=False)):
-            self.known[part] = array("I", encoded.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype=np.uint32) for parts in cut]
+            new = set(words)
+        self._learn(new)
+        found = [self.known[word] for word in words]
+        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        begins, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.append(0, np.cumsum(counts))
+        spread = ids[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(spread, ends[bounds[1:-1]])
+
+    def _learn(self, words: set[str]) -> None:
+        # Most words that need more than merging only do so for the marks that end them.
+        stems = {word: word.rstrip(punctuation) for word in words}
+        ended = {word: stem for word, stem in stems.items() if stem != word and self.LATIN.fullmatch(stem)}
+        parts = words.difference(ended).union(ended.values(), (word[len(stem) :] for word, stem in ended.items()))
+        latin = {part for part in parts if self.LATIN.fullmatch(part)}
+        for some in batched(latin, 10_000):
+            ids = np.array(self.merger.encode_batch_fast([" ".join(some).lower()], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        for some in batched(parts - latin, 10_000):
+            for part, encoded in zip(some, self.whole.encode_batch_fast(list(some), add_special_tokens=False)):
+                self.known[part] = array("I", encoded.ids).tobytes()
+        for word, stem in ended.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> PartTokenizer:
-    return PartTokenizer(definition)
+def _tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
 
 
 def serialise(ids: np.ndarray) -> bytes:
