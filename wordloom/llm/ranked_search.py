@@ -27,10 +27,10 @@ from wordloom.llm import hashing
 LENGTH_PERCENT = 75
 SATURATION = 8
 #: Postings, counting each document as 64 more, in a block of a stratum.
-BLOCK = 1 << 18
+BLOCK = 1 << 17
 #: Postings that a task holds to visit their strata in order, and pairs of query and posting scored at a time.
-HELD = 1 << 21
-PAIRS = 1 << 22
+HELD = 1 << 20
+PAIRS = 1 << 19
 #: Rows (query, term) that are shipped to the tasks at a time; more queries take more passes.
 QUERY_ROWS = 200_000
 
