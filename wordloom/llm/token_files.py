@@ -45,7 +45,9 @@ SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Characters encoded at a time, which bounds a worker's memory.
+CHARACTERS = 500_000
 
 
 class WordTokenizer:
@@ -155,7 +157,7 @@ def write_tokens(
         shared = spark.sparkContext.broadcast(definition.read())
 
     def encode(texts: list[str | None]) -> Iterator[np.ndarray]:
-        for a, b in slices(texts):
+        for a, b in slices(texts, CHARACTERS):
             for ids in _tokenizer(shared.value).encode(texts[a:b]):
                 yield np.append(ids, np.uint32(end_id))
 
