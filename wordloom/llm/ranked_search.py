@@ -26,11 +26,13 @@ from wordloom.llm import hashing
 #: How strongly length counts, in percent, and how soon further occurrences stop counting, in thousandths.
 LENGTH_PERCENT = 75
 SATURATION = 8
+#: Characters whose terms are counted at a time, which bounds a worker's memory.
+CHARACTERS = 500_000
 #: Postings, counting each document as 64 more, in a block of a stratum.
 BLOCK = 1 << 17
 #: Postings that a task holds to visit their strata in order, and pairs of query and posting scored at a time.
-HELD = 1 << 20
-PAIRS = 1 << 19
+HELD = 1 << 19
+PAIRS = 1 << 18
 #: Rows (query, term) that are shipped to the tasks at a time; more queries take more passes.
 QUERY_ROWS = 200_000
 
@@ -43,7 +45,7 @@ def _count_terms(rows: DataFrame, ident: str, text: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for a, b in hashing.slices(texts):
+            for a, b in hashing.slices(texts, CHARACTERS):
                 plain = [(t or "").encode("utf-8", "replace").translate(BREAKS).decode() for t in texts[a:b]]
                 terms, begins = hashing.word_hashes(plain, lower=True)
                 sizes = np.diff(begins)
@@ -142,7 +144,7 @@ class _Queries:
         take = np.repeat(ends[asked] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         first = np.searchsorted(at[asked], np.arange(len(self.terms) + 1))
         places = np.append(0, np.cumsum(sizes))[first]
-        return bound, (block["ids"], block["docs"][take], np.repeat(impact, sizes), places)
+        return bound, (block["ids"].copy(), block["docs"][take], np.repeat(impact, sizes), places)
 
     def visit(self, bound: np.ndarray, postings: tuple) -> None:
         """Scores the documents of a block for the queries that could find a hit there."""
@@ -210,9 +212,11 @@ def _search_part(strata: DataFrame, asked: DataFrame, n: int, k: int) -> DataFra
         total = np.zeros(len(terms) + 1, dtype=np.int64)
         for batch in batches:
             found, sizes = (batch.column(c).flatten().to_numpy() for c in ("terms", "sizes"))
-            at = np.searchsorted(terms, found)
-            at[np.append(terms, 0)[at] != found] = len(terms)
-            total += np.bincount(at, sizes, len(terms) + 1).astype(np.int64)
+            for a in range(0, len(found), BLOCK):
+                some = found[a : a + BLOCK]
+                at = np.searchsorted(terms, some)
+                at[np.append(terms, 0)[at] != some] = len(terms)
+                total += np.bincount(at, sizes[a : a + BLOCK], len(terms) + 1).astype(np.int64)
         some = np.flatnonzero(total[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(terms[some]), pa.array(total[some])], ["term", "df"])
 
