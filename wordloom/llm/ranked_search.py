@@ -112,7 +112,8 @@ def write_index(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str
     blocks = ordered.select("m", "id", "terms", "tfs").mapInArrow(
         lambda batches: _strata(batches, size), "m long, ids array<long>, terms array<long>, tfs array<int>, sizes array<int>, docs array<int>"
     )
-    blocks.write.parquet(f"{folder}/strata")
+    # Spark reads a group of rows at once, and a row holds up to a few megabytes.
+    blocks.write.option("parquet.block.row.count.limit", 16).parquet(f"{folder}/strata")
 
 
 class _Queries:
