@@ -5,7 +5,7 @@ A folder of token files holds
 * ``dictionary``: a zstandard dictionary trained on serialised ids, and its SHA-256,
 * ``data``: the files, in ascending order of their documents.  Each holds one zstandard
   frame for every document, then an index (document, place, length and number of ids of
-  every frame) with the hash of the dictionary, the length of the index and ``MAGIC``,
+  every frame) with the hash of the dictionary and the type of the ids, the length of the index and ``MAGIC``,
 * ``files``: a table with one row for each file, saying which documents it holds and how
   many ids come before it.
 
@@ -39,15 +39,15 @@ from wordloom.sources.tables import fresh_dir
 
 MAGIC = b"TOKFILE1"
 #: Compressed bytes that a file should hold; files are read whole.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 #: Documents, and bytes of each, from which the dictionary is trained; it changes sizes, not results.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 #: Characters encoded at a time, which bounds a worker's memory.
-CHARACTERS = 500_000
+CHARACTERS = 1_000_000
 
 
 class WordTokenizer:
@@ -116,10 +116,6 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def serialise(ids: np.ndarray) -> bytes:
-    return ids.astype("<u4").tobytes()
-
-
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary for texts like ``samples``; with too few of them, the samples themselves."""
     try:
@@ -136,7 +132,7 @@ def _sample(docs: DataFrame, encode) -> list[bytes]:
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids in encode(batch.column(0).to_pylist()):
-                yield pa.RecordBatch.from_pydict({"ids": [serialise(ids)[:SAMPLE_BYTES]]})
+                yield pa.RecordBatch.from_pydict({"ids": [ids[:SAMPLE_BYTES]]})
 
     return [bytes(row.ids) for row in texts.mapInArrow(begin, "ids binary").collect()]
 
@@ -153,13 +149,16 @@ def write_tokens(
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    with open(tokenizer_path, encoding="utf-8") as definition:
-        shared = spark.sparkContext.broadcast(definition.read())
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = file.read()
+    shared = spark.sparkContext.broadcast(definition)
+    # Two bytes are enough for the ids of most vocabularies.
+    width = "<u2" if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
-    def encode(texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(texts: list[str | None]) -> Iterator[bytes]:
         for a, b in slices(texts, CHARACTERS):
             for ids in _tokenizer(shared.value).encode(texts[a:b]):
-                yield np.append(ids, np.uint32(end_id))
+                yield np.append(ids, end_id).astype(width).tobytes()
 
     content = train_dictionary(_sample(docs, encode))
     digest = hashlib.sha256(content).hexdigest()
@@ -172,8 +171,8 @@ def write_tokens(
         for batch in batches:
             counts, frames = [], []
             for ids in encode(batch.column(1).to_pylist()):
-                counts.append(len(ids))
-                frames.append(packer.compress(serialise(ids)))
+                counts.append(len(ids) // int(width[2]))
+                frames.append(packer.compress(ids))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(frames, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "frame"])
 
@@ -184,6 +183,7 @@ def write_tokens(
     size = frames.select(F.sum(F.octet_length("frame"))).first()[0] or 0
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _tokenizer.cache_clear()  # the worker needs its memory for files now
         index, at = [], 0
         for batch in batches:
             lengths = np.array([len(x) for x in batch.column("frame").to_pylist()], dtype=np.int64)
@@ -194,7 +194,7 @@ def write_tokens(
             at = int(ends[-1]) if len(ends) else at
             yield pa.RecordBatch.from_arrays([batch.column("frame")], ["value"])
         if at:
-            table = pa.Table.from_batches(index).replace_schema_metadata({"dictionary": digest})
+            table = pa.Table.from_batches(index).replace_schema_metadata({"dictionary": digest, "ids": width})
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_table(table)
@@ -261,18 +261,19 @@ def read_tokens(spark: SparkSession, folder: str, only: list | None = None, ids:
                 index = read_index(data)
                 if index.schema.metadata[b"dictionary"].decode() != digest:
                     raise ValueError("a token file was written with another dictionary")
+                width = index.schema.metadata[b"ids"].decode()
                 counts = index.column("n_tokens").to_numpy()
                 index = index.append_column("start", pa.array(before + np.cumsum(counts) - counts))
                 if only is not None:
                     index = index.filter(pc.is_in(index.column("id"), value_set=pa.array(only, index.schema.field("id").type)))
                 for part in index.to_batches(max_chunksize=1000):
                     places = zip(part.column("at").to_pylist(), part.column("size").to_pylist())
-                    texts = [packer.decompress(data[at : at + size]) for at, size in places]
+                    texts = [np.frombuffer(packer.decompress(data[at : at + size]), dtype=width).astype("<u4") for at, size in places]
                     columns = [part.column("id"), part.column("start"), part.column("n_tokens"),
                                pa.array([zlib.crc32(x) for x in texts], pa.int64())]
                     if ids:
-                        ends = np.cumsum([0] + [len(x) // 4 for x in texts])
-                        flat = np.frombuffer(b"".join(texts), dtype="<u4").astype(np.int32)
+                        ends = np.cumsum([0] + [len(x) for x in texts])
+                        flat = np.concatenate(texts).astype(np.int32)
                         columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
                     yield pa.RecordBatch.from_arrays(columns, names)
 
