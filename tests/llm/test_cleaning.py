@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from wordloom.llm import pii, quality_rules, sharding
+from wordloom.llm import pii, quality_rules, queries, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "The river rose over night and the mill stood still until noon."
@@ -37,6 +37,14 @@ def test_measures_equal_brute_force(spark):
     assert quality_rules.clean_lines(docs.limit(0)).count() == 0
 
 
+def test_line_ends_do_not_change_the_verdict(spark):
+    other = "Nobody in the village had seen so much water before."
+    text = "\n".join([PROSE, "Home | About | Login", other, "", "The last line has no end"])
+    forms = [text, text.replace("\n", "\r\n"), text.replace("\n", " \t\n"), text + "\r\n"]
+    rows = quality_rules.clean_lines(spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string")).collect()
+    assert {(r.clean_text, r.clean_chars, r.kept) for r in rows} == {(f"{PROSE}\n{other}", len(PROSE) + len(other) + 1, True)}
+
+
 def test_shards_grow_only_into_the_new_one(spark):
     docs = spark.range(5000).selectExpr("if(id % 50 = 0, null, id) as key", "'x' as extra", "id as slot")
     rows = sharding.place(docs, "key", 7).collect()
@@ -70,6 +78,23 @@ def test_surrogates_keep_the_form(spark):
     assert (got[3].text, got[4].text, got[5].text) == (None, "", PROSE)
 
 
+def test_an_address_of_very_many_parts(spark):
+    """Made up to exhaust a matcher that goes one call deeper for each part."""
+    docs = spark.createDataFrame([(1, "To a@b" + ".c" * 100_000 + " and on")], "doc_id long, text string")
+    text = pii.replace_personal_data(docs, "k").first().text
+    assert text.startswith("To ") and text.endswith(" and on") and "@b.c.c" not in text
+
+
+def test_the_key_comes_from_outside(monkeypatch):
+    queries.surrogate_key.cache_clear()
+    drawn = queries.surrogate_key()
+    assert len(drawn) == 32 and drawn == queries.surrogate_key()
+    queries.surrogate_key.cache_clear()
+    monkeypatch.setenv("SURROGATE_KEY", "made up for the test")
+    assert queries.surrogate_key() == "made up for the test"
+    queries.surrogate_key.cache_clear()
+
+
 @pytest.mark.parametrize("kind", ["Herr {}", "10.0.{}.7"])
 def test_surrogates_of_different_entities_differ(spark, kind):
     names = [f"{a}{b}{c}" for a in "KLMNPR" for b in "aeiou" for c in ("bert", "dorf", "lin", "mann", "sen", "ter", "witz")]

@@ -35,10 +35,10 @@ BOILERPLATE_CHARS = 250
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line breaks a rule: no sentence end, too many marks, navigation, boilerplate."""
+    """Whether a line, without white space at its end, breaks a rule: no sentence end, too many marks, navigation, boilerplate."""
     size = F.char_length(line)
     return (
-        ~F.right(F.rtrim(line), F.lit(4)).rlike(SENTENCE_END)
+        ~F.right(line, F.lit(4)).rlike(SENTENCE_END)
         | (F.regexp_count(line, F.lit(MARKS)) * CHARS_PER_MARK > size)
         | ((size <= NAVIGATION_CHARS) & line.rlike(NAVIGATION))
         | ((size <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE))
@@ -96,15 +96,17 @@ def clean_lines(
     split = docs.withColumns(
         {"_words": words(whole), "_lines": F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))}
     )
+    # CR LF and LF end a line alike.
+    split = split.withColumn("_ended", F.transform("_lines", lambda x: F.rtrim(x, F.lit(" \t\n\x0b\f\r"))))
     measured = split.withColumns(
         {
-            "clean_text": F.array_join(F.filter("_lines", lambda x: ~line_fails(x)), "\n"),
+            "clean_text": F.array_join(F.filter("_ended", lambda x: ~line_fails(x)), "\n"),
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
             "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": repeated_words(F.col("_words")),
-            "_line_chars": F.char_length(F.array_join("_lines", "\n")),
+            "_line_chars": F.char_length(F.array_join("_ended", "\n")),
         }
     )
     measured = measured.withColumns(
@@ -116,4 +118,4 @@ def clean_lines(
     )
     lost = F.col("_line_chars") - F.col("clean_chars")
     kept = ~F.col("base_failed") & (100 * lost <= max_lost_percent * F.col("_line_chars"))
-    return measured.withColumn("kept", kept).drop("_words", "_lines", "_line_chars")
+    return measured.withColumn("kept", kept).drop("_words", "_lines", "_ended", "_line_chars")
