@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,21 @@ from wordloom.llm import (
 )
 from wordloom.sources.tables import fresh_dir, load_table
 
-SURROGATE_KEY = "wordloom"
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 GOOD = 0.7
 
 
+@cache
+def surrogate_key() -> str:
+    """The secret from which surrogates follow: the environment variable SURROGATE_KEY.
+
+    Without it a key is drawn for this process and kept nowhere: surrogates then agree
+    within the process, and nobody can turn them back or repeat them later.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for measuring instead of training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -62,7 +73,7 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def private_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text with personal data replaced by surrogates."""
-    docs = pii.replace_personal_data(load_table(spark, root, "documents"), SURROGATE_KEY)
+    docs = pii.replace_personal_data(load_table(spark, root, "documents"), surrogate_key())
     return docs.select("doc_id", "text", "n_entities")
 
 
