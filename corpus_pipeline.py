@@ -32,7 +32,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    private = pii.replace_personal_data(docs, queries.SURROGATE_KEY)
+    private = pii.replace_personal_data(docs, queries.surrogate_key())
     return private.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import norm
 from wordloom.plans import folder_queries as fqy
-from wordloom.plans import collocations, jobs, people, runs
+from wordloom.plans import articles, collocations, jobs, next_words, people, run_changes, runs, word_history
 from wordloom.plans import saved_counts as scq
 from wordloom.plans import table_queries as tbq
 from wordloom.plans import text_queries as tq
@@ -68,6 +68,11 @@ CASES = {
     "survival_rates_by_group": people.SURVIVAL_RATES_BY_GROUP_SQL,
     "passenger_identity": people.PASSENGER_IDENTITY_SQL,
     "collocation_job": collocations.COLLOCATION_SQL,
+    "article_load_job": articles.ARTICLE_LOAD_SQL,
+    "article_index_job": articles.ARTICLE_INDEX_SQL,
+    "word_count_history_job": word_history.WORD_COUNT_HISTORY_SQL,
+    "saved_run_changes_job": run_changes.SAVED_RUN_CHANGES_SQL,
+    "next_word_model_job": next_words.NEXT_WORD_MODEL_SQL,
     "neighbor_counts_by_folder_prefix": collocations.NEIGHBOR_COUNTS_BY_FOLDER_PREFIX_SQL,
 }
 
@@ -75,7 +80,7 @@ CASES = {
 def _duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("corpus_lines", "count_outputs", "passengers"):
+    for t in ("corpus_lines", "count_outputs", "passengers", "dump_lines", "run_series", "prose_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 

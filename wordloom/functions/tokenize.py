@@ -37,21 +37,26 @@ def full_match(col: Column, pattern: str) -> Column:
     return col.rlike(r"\A(?:" + pattern + r")\z")
 
 
-def closing_run(delimiter: str) -> str:
-    """The pattern of the delimiters that end a text.
+# Delimiters that are plain characters, which can be trimmed without a regular expression.
+TRIMMED = {SPACE: " ", WHITESPACE_RUN: " \t\n\x0b\f\r"}
 
-    A run is tried only from its start and never again in part, so long runs inside
-    a line cost no more than their length and no stack.
+
+def without_closing(text: Column, delimiter: str) -> Column:
+    """``text`` without the delimiters that end it.
+
+    Where a pattern is needed, a run is tried only from its start and never again in part,
+    so long runs inside a line cost no more than their length and no stack.
     """
+    if delimiter in TRIMMED:
+        return F.rtrim(text, F.lit(TRIMMED[delimiter]))
     one = delimiter.rstrip("+")
-    return f"(?<!{one}){one}++" + r"\z"
+    return F.regexp_replace(text, f"(?<!{one}){one}++" + r"\z", "")
 
 
 def java_split(text: Column, delimiter: str) -> Column:
     """``text.split(delimiter)`` with Java's zero-limit rule, as an array column."""
-    only_delimiters = text.rlike(r"\A" + delimiter.rstrip("+") + r"++\z")
-    stripped = F.regexp_replace(text, closing_run(delimiter), "")
-    return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(
+    stripped = without_closing(text, delimiter)
+    return F.when((text != "") & (stripped == ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, delimiter, -1)
     )
 
@@ -151,7 +156,7 @@ def split_keeping_leading(line: Column, tokenizer: str) -> Column:
     """
     text = line if tokenizer == "raw" else F.lower(line)
     pattern = SPLIT_PATTERN[tokenizer]
-    return F.split(F.regexp_replace(text, closing_run(pattern), ""), pattern, -1)
+    return F.split(without_closing(text, pattern), pattern, -1)
 
 
 def plain_split(line: Column, tokenizer: str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.functions.text import DEFAULT_FOLDERS
-from wordloom.plans import approx, collocations, people
+from wordloom.plans import approx, articles, collocations, next_words, people, run_changes, word_history
 from wordloom.plans import folder_queries as fqy
 from wordloom.plans import jobs
 from wordloom.plans import saved_counts as scq
@@ -348,3 +348,30 @@ def collocation_job(spark: SparkSession, tables_dir: str, min_score: float = 10.
 
 def neighbor_counts_by_folder_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collocations.neighbor_counts_by_folder_prefix(corpus_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- dumps and their past
+
+
+def article_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return articles.article_load_job(load_table(spark, tables_dir, "dump_lines"), fresh_dir(spark, "articles"))
+
+
+def article_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return articles.article_index_job(load_table(spark, tables_dir, "dump_lines"), fresh_dir(spark, "article_index"))
+
+
+def article_topics_job(spark: SparkSession, tables_dir: str, topics: int = 10) -> DataFrame:
+    return articles.article_topics_job(load_table(spark, tables_dir, "dump_lines"), fresh_dir(spark, "article_topics"), topics)
+
+
+def word_count_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_history.word_count_history_job(corpus_lines(spark, tables_dir), fresh_dir(spark, "word_history"))
+
+
+def saved_run_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_changes.saved_run_changes_job(load_table(spark, tables_dir, "run_series"), fresh_dir(spark, "run_changes"))
+
+
+def next_word_model_job(spark: SparkSession, tables_dir: str, held_out: str = "AK") -> DataFrame:
+    return next_words.next_word_model_job(load_table(spark, tables_dir, "prose_lines"), fresh_dir(spark, "next_words"), held_out)
