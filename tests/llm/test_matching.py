@@ -125,3 +125,10 @@ def test_vectors_of_another_length_disturb_nobody(spark):
     found = lambda rows: {tuple(r) for r in vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()}
     clean = found(rows)
     assert len(clean) == 5 * 20 and found(rows + stray) == clean | {(1020, 1, 1001, 6.0)}
+
+
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(v) for v in rng.normal(size=64)]) for i in range(15)]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(q, i) for q in (0, 5, 10) for i in range(15) if i != q}

@@ -19,6 +19,13 @@ TABLES = 12
 PROBES = 16
 #: Vectors of one cell that a task compares at a time; larger cells are dealt out.
 CROWD = 20_000
+#: Among so few vectors of a length, a query looks into every cell of one table.
+FEW = 1000
+
+
+def padded(length: int) -> int:
+    """The power of two to which vectors are filled up before they are turned."""
+    return 1 << max(1, (length - 1).bit_length())
 
 
 def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -37,7 +44,7 @@ def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 def cells(vectors: np.ndarray, probes: int, tables: int, seed: int) -> np.ndarray:
     """The ``probes`` closest cells of every vector in every table: vectors x tables x probes."""
-    size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    size = padded(vectors.shape[1])
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     unit = np.pad(unit, [(0, 0), (0, size - vectors.shape[1])])
     rng = np.random.default_rng(seed)
@@ -64,6 +71,7 @@ def nearest(
     Nearness is the inner product in double precision, ties go to the smaller id, and a
     row isn't its own neighbour.  Vectors that are null, zero or hold a null or a number
     that isn't finite take no part.  Vectors are compared with those of their own length.
+    Where fewer than ``k`` others exist, all of them are found.
     Vectors of very different norms lower the recall, since cells go by direction.
     """
     usable = vectors.select(
@@ -72,21 +80,27 @@ def nearest(
         F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     )
 
-    def filed(probes: int):
+    lengths = usable.groupBy(F.size("v").alias("length")).count().filter(F.col("count") <= FEW)
+    small = {row.length for row in lengths.collect()}
+
+    def filed(probes: int, search: bool):
         def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for length, alike in batch.groupby(batch["v"].map(len)):
                     for a in range(0, len(alike), 2048):
                         part = alike.iloc[a : a + 2048]
-                        found = cells(np.stack(part["v"]), probes, tables, seed).reshape(len(part), -1)
+                        if search and length in small:
+                            found = np.tile(np.arange(2 * padded(length)), (len(part), 1))
+                        else:
+                            found = cells(np.stack(part["v"]), probes, tables, seed).reshape(len(part), -1)
                         # Each length has cells of its own.
                         yield pd.DataFrame({"id": part["id"], "v": part["v"], "cell": list(found + (length << 32))})
 
         return file
 
     schema = "id long, v array<double>, cell array<long>"
-    members = usable.select("id", "v").mapInPandas(filed(1), schema).withColumn("cell", F.explode("cell"))
-    asked = usable.filter(F.coalesce("asks", F.lit(False))).select("id", "v").mapInPandas(filed(probes), schema)
+    members = usable.select("id", "v").mapInPandas(filed(1, False), schema).withColumn("cell", F.explode("cell"))
+    asked = usable.filter(F.coalesce("asks", F.lit(False))).select("id", "v").mapInPandas(filed(probes, True), schema)
     # One row for each of the tables' cells, whose number depends only on the lengths of the vectors.
     sizes = F.broadcast(members.groupBy("cell").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("shares")))
     members = members.join(sizes, "cell").withColumn("share", F.expr("cast(pmod(xxhash64(id), shares) as int)"))
