@@ -45,9 +45,9 @@ SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Characters encoded at a time, which bounds a worker's memory.
-CHARACTERS = 1_000_000
+CHARACTERS = 500_000
 
 
 class WordTokenizer:
@@ -183,7 +183,7 @@ def write_tokens(
     size = frames.select(F.sum(F.octet_length("frame"))).first()[0] or 0
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _tokenizer.cache_clear()  # the worker needs its memory for files now
+        _tokenizer.cache_clear()  # a worker that encoded texts before needs its memory for files now
         index, at = [], 0
         for batch in batches:
             lengths = np.array([len(x) for x in batch.column("frame").to_pylist()], dtype=np.int64)
@@ -220,6 +220,7 @@ def _list_files(spark: SparkSession, folder: str, id_type: str) -> None:
     """Writes the table of files.  Their numbers, given by Spark, follow the order of the documents."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _tokenizer.cache_clear()
         for batch in batches:
             for name, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 index = read_index(data.as_buffer())
@@ -254,6 +255,7 @@ def read_tokens(spark: SparkSession, folder: str, only: list | None = None, ids:
     id_type = files.schema["first_id"].dataType.simpleString()
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _tokenizer.cache_clear()
         packer = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
         for batch in batches:
             for before, data in zip(batch.column(0).to_pylist(), batch.column(1)):
