@@ -45,9 +45,9 @@ SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Characters encoded at a time, which bounds a worker's memory.
-CHARACTERS = 500_000
+CHARACTERS = 250_000
 
 
 class WordTokenizer:
@@ -99,12 +99,12 @@ class WordTokenizer:
         ended = {word: stem for word, stem in stems.items() if stem != word and self.LATIN.fullmatch(stem)}
         parts = words.difference(ended).union(ended.values(), (word[len(stem) :] for word, stem in ended.items()))
         latin = {part for part in parts if self.LATIN.fullmatch(part)}
-        for some in batched(latin, 10_000):
+        for some in batched(latin, 2000):
             ids = np.array(self.merger.encode_batch_fast([" ".join(some).lower()], add_special_tokens=False)[0].ids, dtype=np.uint32)
             ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             data = ids.tobytes()
             self.known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-        for some in batched(parts - latin, 10_000):
+        for some in batched(parts - latin, 2000):
             for part, encoded in zip(some, self.whole.encode_batch_fast(list(some), add_special_tokens=False)):
                 self.known[part] = array("I", encoded.ids).tobytes()
         for word, stem in ended.items():
