@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import norm
 from wordloom.plans import folder_queries as fqy
-from wordloom.plans import articles, collocations, jobs, next_words, people, run_changes, runs, word_history
+from wordloom.plans import articles, collocations, jobs, next_words, people, phrases, run_changes, runs, word_history, word_relations
 from wordloom.plans import saved_counts as scq
 from wordloom.plans import table_queries as tbq
 from wordloom.plans import text_queries as tq
@@ -73,6 +73,8 @@ CASES = {
     "word_count_history_job": word_history.WORD_COUNT_HISTORY_SQL,
     "saved_run_changes_job": run_changes.SAVED_RUN_CHANGES_SQL,
     "next_word_model_job": next_words.NEXT_WORD_MODEL_SQL,
+    "recurring_phrases_job": phrases.RECURRING_PHRASES_SQL,
+    "misspelling_job": word_relations.MISSPELLING_SQL,
     "neighbor_counts_by_folder_prefix": collocations.NEIGHBOR_COUNTS_BY_FOLDER_PREFIX_SQL,
 }
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.functions.text import DEFAULT_FOLDERS
-from wordloom.plans import approx, articles, collocations, next_words, people, run_changes, word_history
+from wordloom.plans import approx, articles, collocations, next_words, people, phrases, run_changes, word_history, word_relations
 from wordloom.plans import folder_queries as fqy
 from wordloom.plans import jobs
 from wordloom.plans import saved_counts as scq
@@ -375,3 +375,15 @@ def saved_run_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_word_model_job(spark: SparkSession, tables_dir: str, held_out: str = "AK") -> DataFrame:
     return next_words.next_word_model_job(load_table(spark, tables_dir, "prose_lines"), fresh_dir(spark, "next_words"), held_out)
+
+
+def recurring_phrases_job(spark: SparkSession, tables_dir: str, min_count: int = 10) -> DataFrame:
+    return phrases.recurring_phrases_job(load_table(spark, tables_dir, "prose_lines"), fresh_dir(spark, "phrases"), min_count)
+
+
+def word_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_relations.word_groups_job(load_table(spark, tables_dir, "prose_lines"), fresh_dir(spark, "word_groups"))
+
+
+def misspelling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_relations.misspelling_job(load_table(spark, tables_dir, "prose_lines"), fresh_dir(spark, "misspellings"))
