@@ -91,9 +91,10 @@ def threshold_suite_job(
     """The four threshold outputs; returns ``(output, key, cnt)`` read back from the files.
 
     ``word-count`` and ``word-pairs`` (``key<TAB>count``) refuse an existing
-    folder.  The rankings first save full counts to ``word-count-full`` and
-    ``word-pairs-full``, then rank those saved counts into ``word-count100``
-    and ``word-pairs100`` (``count<TAB>key``); these four folders are replaced.
+    folder.  Full counts are saved to ``word-count-full`` and ``word-pairs-full``,
+    then ranked from there into ``word-count100`` and ``word-pairs100``
+    (``count<TAB>key``); these four folders are replaced.  Words are counted
+    once: ``word-count`` is taken from the saved counts too.
     """
     spark = lines.sparkSession
     src = restrict_to_folders(lines, folders)
@@ -101,10 +102,10 @@ def threshold_suite_job(
          ("word-count", "word-pairs", "word-count-full", "word-pairs-full", "word-count100", "word-pairs100")}
     for name in ("word-count", "word-pairs"):
         _refuse_existing(lines, p[name])
-    words = tq.space_word_counts(src)
-    cf.write_counts(fq.having_min_count(words, min_count), p["word-count"], "token")
+    cf.write_counts(tq.space_word_counts(src), p["word-count-full"], "token", mode=OVERWRITE)
+    words = cf.read_counts(spark, p["word-count-full"]).where(F.col("reason").isNull())
+    cf.write_counts(fq.having_min_count(words, min_count), p["word-count"], "key")
     cf.write_counts(tq.exact_count_chained_pairs(src, count), p["word-pairs"], "pair")
-    cf.write_counts(words, p["word-count-full"], "token", mode=OVERWRITE)
     cf.write_counts(tq.number_context_pair_counts(src), p["word-pairs-full"], "pair", mode=OVERWRITE)
     for full, ranked in (("word-count-full", "word-count100"), ("word-pairs-full", "word-pairs100")):
         saved = cf.read_counts(spark, p[full]).where(F.col("reason").isNull())
