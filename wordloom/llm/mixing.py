@@ -73,7 +73,8 @@ def budgets(supply: DataFrame, names: list[str], weights: dict[Path, float], tot
         nodes = supply.groupBy(*here).agg(F.sum("n").alias("n")).withColumns({"_root": F.lit(0), "room": F.col("n") * float(epochs)})
         rows = [(*node, float(w)) for node, w in weights.items() if len(node) == depth]
         known = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in here) + ", weight double")
-        nodes = nodes.join(known, here, "left").fillna(1.0, "weight")
+        nodes.join(known, here, "left").fillna(1.0, "weight").write.parquet(f"{path}/nodes{depth}")
+        nodes = spark.read.parquet(f"{path}/nodes{depth}")
         _share(nodes, given, above, f"{path}/levels{depth}").write.parquet(f"{path}/given{depth}")
         given = spark.read.parquet(f"{path}/given{depth}")
     return given.select(*names, "n", "given")
