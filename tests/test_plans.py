@@ -65,7 +65,7 @@ def test_projection_is_pruned(spark, sf01):
 def test_tokenizer_runs_once_per_branch(spark):
     df, _ = make_lines(spark, [("AA/x", "a b")])
     plan = df.transform(tq.raw_word_count)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("regexp_replace") == 1
+    assert plan.count("split(") == 1 and "size(" not in plan
 
 
 def test_prefix_series_shuffle_once_by_key(spark, sf01):
