@@ -28,18 +28,17 @@ COMPACT_AFTER = 50
 def _sink(out_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # Each line is cut into tokens once; everything below reads the cached ones.
+        batch = batch.select("path", "line_id", tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED).alias("kept")).persist()
         state_dir = f"{out_dir}/state"
         table = KeyedCounts(spark, f"{out_dir}/counts", key="pair", batches_column="n_batches")
         carry = newest_attempt(spark, state_dir, "batch_id", below=batch_id)
-        kept = tk.kept_tokens(F.col("line"), "alnum", tk.BOUNDED)
-        ends = tk.kept_ends(F.col("line"), "alnum", tk.BOUNDED)
-        pairs = pr.chained_pairs(batch, kept, first_partner="", carry_in=carry, ends=ends)
+        pairs = pr.chained_pairs(batch, F.col("kept"), first_partner="", carry_in=carry)
         counts = fq.count_by(pairs.select(F.concat_ws(":", "left", "right").alias("pair")), "pair")
         table.upsert(counts.select(F.lit(str(batch_id)).alias("batch"), "pair", "cnt"))
         if table.loose_versions() >= COMPACT_AFTER:
             table.compact()
-        lasts = pr.last_elements(batch, kept)
+        lasts = pr.last_elements(batch, F.col("kept"))
         if carry is not None:
             lasts = carry.join(lasts, "path", "left_anti").unionByName(lasts)
         write_attempt(lasts, f"{state_dir}/batch_id={batch_id}")
