@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import LINE_SCHEMA, make_lines
+from wordloom.operators import topics
 from wordloom.operators.history import CountHistory
 from wordloom.plans import articles, next_words, run_changes, word_history
 
@@ -69,6 +71,28 @@ def test_planted_topics_are_found(spark, scratch):
     assert all(order[i][1] == order[i % 3][1] for i in range(90))
 
 
+def test_topic_shares_of_texts_have_settled():
+    rng = np.random.default_rng(5)
+    words, counts, prior = rng.random((40, 30, 4)), rng.integers(0, 9, (40, 30)).astype(float), np.full(4, 0.25)
+    found = expected = topics._share_out(words, counts, prior)
+    for _ in range(300):
+        theta = np.exp(topics._expected_log(expected))
+        expected = prior + theta * np.einsum("dl,dlk->dk", counts / np.einsum("dlk,dk->dl", words, theta), words)
+    assert np.abs(found - expected).max() < 0.1
+    assert found.sum(axis=1) == pytest.approx(counts.sum(axis=1) + 1)
+
+
+def test_all_topic_models_learn_in_one_job_a_pass(spark):
+    texts = spark.createDataFrame([(i, [i % 2, 2], [5.0, 1.0]) for i in range(20)], "id long, indices array<int>, values array<double>")
+    models = topics.TopicModels(texts, vocabulary=3, topics=2, starts=3, seed=1)
+    spark.sparkContext.setJobGroup("topics", "passes")
+    models.learn(4)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("topics")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 2 * 4  # a shuffle may be a job of its own
+    assert all({top[0] for top in models.top_words(start, 1)} == {0, 1} for start in range(3))
+
+
 def landed(spark, days):
     rows = [(i, f"AA/{i}", text, None, dt.datetime(2026, 3, day, 23, 59, tzinfo=dt.timezone.utc)) for i, (day, text) in enumerate(days)]
     return spark.createDataFrame(rows, LINE_SCHEMA)
