@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import make_lines
 from wordloom.plans import folder_queries as fqy
-from wordloom.plans import runs
+from wordloom.plans import jobs, runs
 from wordloom.plans import table_queries as tbq
 from wordloom.plans import text_queries as tq
 
@@ -83,3 +83,9 @@ def test_chained_pairs_read_the_lines_twice(spark, sf01):
     final = _plan(pairs).split("Initial Plan")[0]
     assert final.count("FileScan parquet") == 2
     assert "ReusedExchange" in final and "Join" not in final
+
+
+def test_stripes_are_not_moved_to_be_written_in_order(lines):
+    plan = _plan(jobs.stripes_in_order(tq.bounded_neighbor_counts(lines)).orderBy("token"))
+    # One for the counts of neighbours, one that deals them out by ranges of tokens.
+    assert plan.count("Exchange ") == 2 and plan.count("Exchange rangepartitioning") == 1

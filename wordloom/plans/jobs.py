@@ -56,14 +56,22 @@ def corpus_report_job(lines: DataFrame, output_dir: str, folders=None) -> DataFr
     return result
 
 
-def _suite(lines: DataFrame, output_dir: str, counts: DataFrame, pairs: DataFrame, stripes: DataFrame) -> DataFrame:
+def stripes_in_order(neighbors: DataFrame) -> DataFrame:
+    """Stripes of counted neighbours, dealt out by ranges of tokens.
+
+    Each stripe is folded in the task that sorts and writes it, so stripes are never moved.
+    """
+    return tq.fold_stripes(neighbors.repartitionByRange("token"))
+
+
+def _suite(lines: DataFrame, output_dir: str, counts: DataFrame, pairs: DataFrame, neighbors: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     targets = {name: os.path.join(output_dir, name) for name in ("word-count", "word-pairs", "word-stripes")}
     for path in targets.values():
         _refuse_existing(lines, path)
     cf.write_counts(counts, targets["word-count"], "token")
     cf.write_counts(pairs, targets["word-pairs"], "pair")
-    cf.write_stripes(stripes, targets["word-stripes"])
+    cf.write_stripes(stripes_in_order(neighbors), targets["word-stripes"])
     result = None
     for name, path in targets.items():
         saved = read_lines(spark, path).select(F.lit(name).alias("output"), F.col("value").alias("line"))
@@ -74,14 +82,14 @@ def _suite(lines: DataFrame, output_dir: str, counts: DataFrame, pairs: DataFram
 def raw_count_suite_job(lines: DataFrame, output_dir: str, folders=None) -> DataFrame:
     """Raw token counts, raw chained pairs and raw stripes saved as text; returns ``(output, line)``."""
     src = restrict_to_folders(lines, folders)
-    return _suite(lines, output_dir, tq.raw_word_count(src), tq.raw_word_pairs(src), tq.raw_word_stripes(src))
+    return _suite(lines, output_dir, tq.raw_word_count(src), tq.raw_word_pairs(src), tq.raw_neighbor_counts(src))
 
 
 def bounded_count_suite_job(lines: DataFrame, output_dir: str, folders=None) -> DataFrame:
     """Bounded token counts, chained pairs and stripes saved as text; returns ``(output, line)``."""
     src = restrict_to_folders(lines, folders)
     return _suite(
-        lines, output_dir, tq.bounded_token_count(src), tq.bounded_token_pairs(src), tq.bounded_token_stripes(src)
+        lines, output_dir, tq.bounded_token_count(src), tq.bounded_token_pairs(src), tq.bounded_neighbor_counts(src)
     )
 
 
