@@ -91,6 +91,8 @@ def test_all_topic_models_learn_in_one_job_a_pass(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(jobs) <= 2 * 4  # a shuffle may be a job of its own
     assert all({top[0] for top in models.top_words(start, 1)} == {0, 1} for start in range(3))
+    assert len(models.topic_bounds()) == 3
+    assert models.share_out("id").count() == 3 * 20  # tasks can still be sent after bounds were worked out here
 
 
 def landed(spark, days):
