@@ -1,8 +1,10 @@
 """Shape of the physical plans: no Python evaluation, pushed-down scans, local top-n."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import make_lines
+from wordloom.operators import frequency
 from wordloom.plans import folder_queries as fqy
 from wordloom.plans import jobs, runs
 from wordloom.plans import table_queries as tbq
@@ -89,3 +91,12 @@ def test_stripes_are_not_moved_to_be_written_in_order(lines):
     plan = _plan(jobs.stripes_in_order(tq.bounded_neighbor_counts(lines)).orderBy("token"))
     # One for the counts of neighbours, one that deals them out by ranges of tokens.
     assert plan.count("Exchange ") == 2 and plan.count("Exchange rangepartitioning") == 1
+
+
+def test_pairs_of_a_longer_text_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frequency, "PART_BYTES", 500)
+    texts = [(i, f"AA/f{i % 7}", " ".join(f"{10 * i + k}" for k in range(10, 20)) + " again again") for i in range(300)]
+    found = tq.chained_pair_document_frequency(spark.createDataFrame(texts, "line_id long, path string, line string"))
+    rows = found.select("*", F.spark_partition_id().alias("part")).collect()
+    assert {tuple(r)[1:3] for r in rows if r.pair == "again:again"} == {(7, 300)}
+    assert len({r.part for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Bytes of text whose tokens or pairs one task counts where nearly all of them differ.
+PART_BYTES = 4 << 20
+
+
+def parts_of(lines: DataFrame) -> int:
+    """How many parts of about ``PART_BYTES`` of text the lines make.
+
+    Keys that hardly repeat fill a task's memory with one entry for each row.  Dealt into this
+    many parts, a larger corpus makes more tasks, not larger ones.
+    """
+    return 1 + (lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0) // PART_BYTES
+
 
 def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
     """One row per distinct key with its number of rows, as ``bigint``."""

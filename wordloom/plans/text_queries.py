@@ -449,10 +449,15 @@ TOP_NEIGHBORS_SQL = (
 
 
 def chained_pair_document_frequency(lines: DataFrame, block_span: int = pr.DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """``(pair, n_files, cnt)``: per chained bounded pair, the files it occurs in and its total count."""
+    """``(pair, n_files, cnt)``: per chained bounded pair, the files it occurs in and its total count.
+
+    Few pairs recur within a file, so they are dealt out as they are, by the size of the text.
+    """
     seq, ends = _bounded_chain()
     pairs = pr.chained_pairs(lines, seq, first_partner="", block_span=block_span, ends=ends)
-    per_file = fq.count_by(pairs.select("path", _pair_key(":").alias("pair")), "pair", "path")
+    parts = fq.parts_of(lines)
+    pairs = pairs.select("path", _pair_key(":").alias("pair")).repartition(parts, "pair", "path")
+    per_file = fq.count_by(pairs, "pair", "path").repartition(parts, "pair")
     return per_file.groupBy("pair").agg(F.count(F.lit(1)).alias("n_files"), F.sum("cnt").alias("cnt"))
 
 
