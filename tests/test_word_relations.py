@@ -43,6 +43,8 @@ def test_phrases_of_a_very_long_line(spark, scratch):
     long = " ".join(f"{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyzabcd'[i // 100]}" for i in range(1000))
     lines, _ = make_lines(spark, [("AA/a", f"{long}\n{long} end")])
     assert [tuple(r) for r in phrases.recurring_phrases_job(lines, scratch, 2).collect()] == [(long, 1000, 2)]
+    # Lengths tried in the sixth step are made of blocks of 8 words or more.
+    assert {r.level for r in phrases.blocks_of_step(spark, scratch, 6).collect()} == set(range(3, 10))
 
 
 def test_word_groups_equal_brute_force(spark, scratch):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Two or more words of a-z in a row.  Possessive, so that long lines need no stack.
@@ -21,6 +21,15 @@ def _with_counts(asked: DataFrame, min_count: int) -> DataFrame:
     return asked.join(counts, "h", "left").withColumn("c", F.coalesce("c", F.lit(0)))
 
 
+def blocks_of_step(spark: SparkSession, root: str, step: int) -> DataFrame:
+    """The blocks that lengths tried in ``step`` are made of; only their files are read.
+
+    Lengths between ``2**k`` and ``2**(k + 1)`` need blocks of level ``k``.  They are tried from
+    step ``k`` on, and ``k`` more steps halve what lies between.
+    """
+    return spark.read.parquet(f"{root}/blocks").where(F.col("level") >= (step + 1) // 2)
+
+
 def recurring_phrases_job(lines: DataFrame, work_dir: str, min_count: int = 10) -> DataFrame:
     """``(phrase, n_words, cnt)`` of phrases that stand in at least ``min_count`` places.
 
@@ -59,7 +68,7 @@ def recurring_phrases_job(lines: DataFrame, work_dir: str, min_count: int = 10)
         # Blocks of 2**level words; any length is covered by two of them that may overlap.
         blocks = spark.read.parquet(f"{root}/blocks/level={step - 1}").where(F.size("ids") > 1 << (step - 1))
         blocks.select("run_id", _joined(ids, 1 << (step - 1), 1 << step).alias("ids")).write.parquet(f"{root}/blocks/level={step}")
-        blocks = spark.read.parquet(f"{root}/blocks")
+        blocks = blocks_of_step(spark, root, step)
         asked = state.withColumn("n", F.expr("coalesce(cast((a + b) / 2 as int), 2 * a)"))
         asked = asked.withColumn("level", F.length(F.bin(F.col("n") - 1)) - 1)
         first, second = F.get("ids", F.col("at")), F.get("ids", F.expr("at + n - shiftleft(1, level)"))
