@@ -100,3 +100,12 @@ def test_pairs_of_a_longer_text_are_counted_in_more_tasks(spark, monkeypatch):
     rows = found.select("*", F.spark_partition_id().alias("part")).collect()
     assert {tuple(r)[1:3] for r in rows if r.pair == "again:again"} == {(7, 300)}
     assert len({r.part for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_pairs_of_growing_folder_sets_are_dealt_by_the_size_of_the_text(spark, monkeypatch):
+    df, _ = make_lines(spark, [("AA/a", "in 1999 one two\nthree four"), ("AB/b", "in 1999 one two")])
+    monkeypatch.setattr(frequency, "PART_BYTES", 5)
+    parts = frequency.parts_of(df)
+    assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = _plan(fqy.threshold_suite_by_folder_prefix(df, ["AA", "AB"]))
+    assert plan.count(f", {parts}), REPARTITION_BY_NUM") >= 2

@@ -38,15 +38,20 @@ def _folder_index(folder: Column, folders) -> Column:
     return F.create_map(*pairs)[folder]
 
 
-def prefix_totals(rows: DataFrame, key: str, folders=DEFAULT_FOLDERS, value: str | None = None) -> DataFrame:
+def prefix_totals(
+    rows: DataFrame, key: str, folders=DEFAULT_FOLDERS, value: str | None = None, parts: int | None = None
+) -> DataFrame:
     """``(key, _cum)``: per key, ``_cum[k-1]`` = its total over the rows of the first ``k`` folders.
 
     ``rows`` has a ``folder`` column and either one row per occurrence
     (``value`` None) or a ``value`` column to sum.  Folders outside ``folders``
-    never count; keys only there are dropped.
+    never count; keys only there are dropped.  With ``parts``, rows are dealt out
+    by key into so many parts before they are summed, which suits keys that hardly repeat.
     """
     idx = _folder_index(F.col("folder"), folders)
     known = rows.where(idx.isNotNull()).withColumn("_i", idx)
+    if parts is not None:
+        known = known.repartition(parts, key)
     amount = F.lit(1).cast("long") if value is None else F.col(value).cast("long")
     cums = [F.coalesce(F.sum(F.when(F.col("_i") <= k, amount)), F.lit(0).cast("long")) for k in range(1, len(folders) + 1)]
     return known.groupBy(key).agg(F.array(*cums).alias("_cum"))
@@ -58,6 +63,16 @@ def prefix_rows(totals: DataFrame, key: str) -> DataFrame:
     return exploded.where(F.col("cnt") > 0).select((F.col("_p") + 1).cast("int").alias("n_folders"), key, "cnt")
 
 
+def top_distinct_prefix_counts(totals: DataFrame, n: int, key: str) -> DataFrame:
+    """``(n_folders, cnt, key)`` from ``prefix_totals``: per prefix, the ``n`` highest distinct counts.
+
+    Each count comes with the greatest key that has it.  Of keys whose counts are equal over every
+    prefix only the greatest can be that one, so the many rare keys are not expanded.
+    """
+    greatest = totals.groupBy("_cum").agg(F.max(key).alias(key))
+    return fq.top_distinct_counts_per_group(prefix_rows(greatest, key), ["n_folders"], n, key)
+
+
 def word_counts_by_folder(lines: DataFrame) -> DataFrame:
     """``(folder, token, cnt)``: each letter-only word's count in each folder."""
     return tq.word_counts(with_folder(lines), by=("folder",))
@@ -193,12 +208,15 @@ def threshold_suite_rows(
     """
     if by_prefix:
         lf = with_folder(lines)
-        words = prefix_rows(prefix_totals(_words_with_folder(lines, "space"), "token", folders), "token")
-        chained = prefix_rows(prefix_totals(tq.chained_word_pairs(lines, with_folder_col=True), "pair", folders), "pair")
-        context = prefix_rows(prefix_totals(tq.number_context_pairs(lf, keep=("folder",)), "pair", folders), "pair")
+        word_totals = prefix_totals(_words_with_folder(lines, "space"), "token", folders)
+        words = prefix_rows(word_totals, "token")
+        parts = fq.parts_of(lines)
+        chained = tq.chained_word_pairs(lines, with_folder_col=True)
+        chained = prefix_rows(prefix_totals(chained, "pair", folders, parts=parts), "pair")
+        context = tq.number_context_pairs(lf, keep=("folder",))
         g = ["n_folders"]
-        top_words_ = fq.top_distinct_counts_per_group(words, g, n, "token")
-        top_context = fq.top_distinct_counts_per_group(context, g, n, "pair")
+        top_words_ = top_distinct_prefix_counts(word_totals, n, "token")
+        top_context = top_distinct_prefix_counts(prefix_totals(context, "pair", folders, parts=parts), n, "pair")
     else:
         words = tq.space_word_counts(lines)
         chained = tq.chained_word_pair_counts(lines)

@@ -183,7 +183,8 @@ def threshold_suite_by_folder_prefix_job(lines: DataFrame, output_dir: str, fold
     from wordloom.plans.folder_queries import threshold_suite_by_folder_prefix
 
     _refuse_existing(lines, output_dir)
-    rows = threshold_suite_by_folder_prefix(lines, DEFAULT_FOLDERS if folders is None else folders)
+    # The few rows of the result are kept while they are written, as dealing them out by ranges reads them twice.
+    rows = threshold_suite_by_folder_prefix(lines, DEFAULT_FOLDERS if folders is None else folders).persist()
     ranked = F.col("output").isin(*RANKED_OUTPUTS)
     line = F.when(ranked, ranked_line(F.col("cnt"), F.col("key"))).otherwise(tab_line(F.col("key"), F.col("cnt")))
     order = F.when(ranked, -F.col("cnt")).otherwise(F.lit(0))
@@ -191,6 +192,7 @@ def threshold_suite_by_folder_prefix_job(lines: DataFrame, output_dir: str, fold
     staged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     staged.select("n_folders", "output", line.alias("value")).write.partitionBy("n_folders", "output").option(
         "lineSep", "\n").text(output_dir)
+    rows.unpersist()
     schema = "value string, n_folders int, output string"
     back = lines.sparkSession.read.schema(schema).option("lineSep", "\n").text(output_dir)
     key_first = F.regexp_extract("value", r"\A(.*)\t([0-9]+)\z", 1)
