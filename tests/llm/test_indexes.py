@@ -4,8 +4,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -62,6 +64,26 @@ def test_token_files_of_odd_tables(spark, definition):
         assert sorted(r.n_tokens for r in token_files.read_tokens(spark, folder).collect()) == counts
 
 
+def test_remembered_words_take_little_memory(definition):
+    with open(definition, encoding="utf-8") as file:
+        encoder = token_files.WordTokenizer(file.read())
+    encoder.encode(["warm up"])
+    tracemalloc.start()
+    for i in range(20):
+        encoder.encode([" ".join("".join(w) + "qrstuvwxyzabcdefghij"[i] for w in product("abcdefghijklmno", repeat=3))])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 6_000_000  # for 67,500 words
+
+
+def test_words_are_encoded_right_after_others_are_forgotten(definition, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 150)
+    with open(definition, encoding="utf-8") as file:
+        encoder = token_files.WordTokenizer(file.read())
+    for _, text in texts(4, n=60):
+        assert encoder.encode([text])[0].tolist() == encoder.whole.encode(text or "", add_special_tokens=False).ids
+
+
 def test_damaged_token_files_are_refused():
     with pytest.raises(ValueError):
         token_files.read_index(b"x" * 40)

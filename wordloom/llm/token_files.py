@@ -16,14 +16,13 @@ single document is read from its own frame without its neighbours.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 from string import punctuation
 
 import numpy as np
@@ -32,9 +31,9 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from wordloom.llm.hashing import SOLID, slices, word_hashes
+from wordloom.llm.hashing import SOLID, word_hashes
 from wordloom.sources.tables import fresh_dir
 
 MAGIC = b"TOKFILE1"
@@ -44,10 +43,10 @@ FILE_BYTES = 16 << 20
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
-#: Characters encoded at a time, which bounds a worker's memory.
-CHARACTERS = 500_000
+#: Encoded words that a worker remembers before it starts afresh, at about 40 bytes each.
+REMEMBERED = 1_000_000
+#: Bytes of text encoded at a time, which bounds a worker's memory.
+TEXT_BYTES = 500_000
 
 
 class WordTokenizer:
@@ -56,7 +55,7 @@ class WordTokenizer:
     Exact for tokenizers that lower-case, drop white space, let no token join letters with
     anything else, and mark the last token of a word with ``</w>``.  Words of Latin letters
     then need no normaliser, and many of them are merged at a time.  Equal words are found
-    by 64-bit hashes among a few megabytes of text.
+    by 64-bit hashes; the ids of words met before are kept in arrays sorted by hash.
     """
 
     LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")  # without İ, whose lower case is two characters
@@ -65,50 +64,76 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True  # a text that spells a special token is still text
-        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        split = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
-        self.merger = Tokenizer.from_str(json.dumps({**json.loads(definition), "normalizer": None, "pre_tokenizer": split}))
+        self.merger = Tokenizer(self.whole.model)  # the same vocabulary in memory
+        bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_only])
         self.last = np.zeros(self.whole.get_vocab_size(), dtype=bool)
         self.last[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.begins = np.zeros(0, dtype=np.int64)
+        self.sizes = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text as unsigned 32-bit numbers."""
-        hashes, bounds = word_hashes(texts)
-        data = b" ".join([b"", *((t or "").encode("utf-8", "replace") for t in texts), b""])
-        solid = SOLID[np.frombuffer(data, dtype=np.uint8)]
-        edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        words = [data[a:b].decode() for a, b in zip(edges[::2][first].tolist(), edges[1::2][first].tolist())]
-        new = set(words).difference(self.known)
-        if new and len(self.known) + 2 * len(new) > REMEMBERED:
-            self.known = {}
-            new = set(words)
-        self._learn(new)
-        found = [self.known[word] for word in words]
-        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        begins, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        hashes, bounds = word_hashes(texts, lower=True)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        new = ~self._known(distinct)
+        if len(self.hashes) + np.count_nonzero(new) > REMEMBERED:
+            self._forget()
+            new[:] = True
+        if new.any():
+            data = b" ".join([b"", *((t or "").encode("utf-8", "replace") for t in texts), b""])
+            solid = SOLID[np.frombuffer(data, dtype=np.uint8)]
+            edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
+            spans = zip(edges[::2][first[new]].tolist(), edges[1::2][first[new]].tolist())
+            self._remember(distinct[new], self._encoded([data[a:b].decode() for a, b in spans]))
+        at = np.searchsorted(self.hashes, distinct)[which]
+        begins, counts = self.begins[at], self.sizes[at]
         ends = np.append(0, np.cumsum(counts))
-        spread = ids[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])]
+        spread = self.ids[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])]
         return np.split(spread, ends[bounds[1:-1]])
 
-    def _learn(self, words: set[str]) -> None:
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), dtype=bool)
+        return self.hashes.take(np.searchsorted(self.hashes, hashes), mode="clip") == hashes
+
+    def _remember(self, hashes: np.ndarray, encoded: list[bytes]) -> None:
+        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(encoded), dtype=np.uint32))
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of every word."""
         # Most words that need more than merging only do so for the marks that end them.
-        stems = {word: word.rstrip(punctuation) for word in words}
-        ended = {word: stem for word, stem in stems.items() if stem != word and self.LATIN.fullmatch(stem)}
-        parts = words.difference(ended).union(ended.values(), (word[len(stem) :] for word, stem in ended.items()))
-        latin = {part for part in parts if self.LATIN.fullmatch(part)}
+        stems = [word.rstrip(punctuation) for word in words]
+        latin = {stem for stem in stems if self.LATIN.fullmatch(stem)}
+        marks = [word[len(stem) :] if stem in latin else word for word, stem in zip(words, stems)]
+        found = {"": b""}
         for some in batched(latin, 10_000):
             ids = np.array(self.merger.encode_batch_fast([" ".join(some).lower()], add_special_tokens=False)[0].ids, dtype=np.uint32)
             ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             data = ids.tobytes()
-            self.known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-        for some in batched(parts - latin, 10_000):
+            found.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        for some in batched(set(marks).difference(found), 1000):
             for part, encoded in zip(some, self.whole.encode_batch_fast(list(some), add_special_tokens=False)):
-                self.known[part] = array("I", encoded.ids).tobytes()
-        for word, stem in ended.items():
-            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
+                found[part] = array("I", encoded.ids).tobytes()
+        return [found[stem] + found[mark] if stem in latin else found[mark] for stem, mark in zip(stems, marks)]
+
+
+def _texts(column: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of a column, about ``TEXT_BYTES`` at a time."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES)) + 1
+    for a, b in pairwise([0, *cuts.tolist(), len(column)]):
+        yield column.slice(a, b - a).to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -131,7 +156,7 @@ def _sample(docs: DataFrame, encode) -> list[bytes]:
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in encode(batch.column(0).to_pylist()):
+            for ids in encode(batch.column(0)):
                 yield pa.RecordBatch.from_pydict({"ids": [ids[:SAMPLE_BYTES]]})
 
     return [bytes(row.ids) for row in texts.mapInArrow(begin, "ids binary").collect()]
@@ -155,9 +180,9 @@ def write_tokens(
     # Two bytes are enough for the ids of most vocabularies.
     width = "<u2" if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
-    def encode(texts: list[str | None]) -> Iterator[bytes]:
-        for a, b in slices(texts, CHARACTERS):
-            for ids in _tokenizer(shared.value).encode(texts[a:b]):
+    def encode(column: pa.Array) -> Iterator[bytes]:
+        for texts in _texts(column):
+            for ids in _tokenizer(shared.value).encode(texts):
                 yield np.append(ids, end_id).astype(width).tobytes()
 
     content = train_dictionary(_sample(docs, encode))
@@ -170,7 +195,7 @@ def write_tokens(
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(content))
         for batch in batches:
             counts, frames = [], []
-            for ids in encode(batch.column(1).to_pylist()):
+            for ids in encode(batch.column(1)):
                 counts.append(len(ids) // int(width[2]))
                 frames.append(packer.compress(ids))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(frames, pa.binary())]
